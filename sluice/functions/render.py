@@ -33,3 +33,32 @@ def tuple_text(*cols: Column) -> Column:
 def labelled(label: str, text: Column) -> Column:
     """``<label>> <text>``, the form of a labelled print."""
     return F.concat(F.lit(label), F.lit("> "), text)
+
+
+def java_double_text(value: float) -> str:
+    """Python form of :func:`double_text`, for user functions written in Python.
+
+    ``repr`` gives the shortest round-trip digits; they are laid out as the
+    JVM does: plain between 10^-3 and 10^7, else ``d.dddE<exponent>``.
+    """
+    if value != value:
+        return "NaN"
+    if value in (float("inf"), float("-inf")):
+        return "Infinity" if value > 0 else "-Infinity"
+    if value == 0:
+        return "-0.0" if str(value).startswith("-") else "0.0"
+    magnitude = abs(value)
+    if 1e-3 <= magnitude < 1e7:
+        return repr(value)
+    mantissa, _, exponent = f"{magnitude!r}".partition("e")
+    if not exponent:
+        int_part, _, frac = mantissa.partition(".")
+        digits = (int_part + frac).lstrip("0")
+        exp = len(int_part.lstrip("0")) - 1 if int_part.strip("0") else -(len(frac) - len(frac.lstrip("0")) + 1)
+    else:
+        int_part, _, frac = mantissa.partition(".")
+        digits = int_part + frac
+        exp = int(exponent)
+    digits = digits.rstrip("0") or "0"
+    sign = "-" if value < 0 else ""
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp}"

@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -189,6 +190,8 @@ def keyed_fold(df: DataFrame, key: str, order_col: str,
                 else:
                     acc = fold(acc, row)
                 out.append(acc)
-            yield pdf.assign(**{out_col: pd.Series(out, index=pdf.index, dtype="object")})
+            # Arrow-backed so that NaN results stay NaN (a plain float column would turn them null).
+            values = pa.array(out, from_pandas=False)
+            yield pdf.assign(**{out_col: pd.Series(values, index=pdf.index, dtype=pd.ArrowDtype(values.type))})
 
     return ordered.mapInPandas(run, out_schema)
