@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.keyed import DEFAULT_BLOCK
+from sluice.session import materialize
 
 KEY = ["doc_index", "doc_type", "doc_id"]
 STORE_COLUMNS = [*KEY, "version", "source"]
@@ -161,7 +162,8 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
     ``(KEY, version, source, last_seq)``.
     """
     snap = prepare_snapshot(snapshot)
-    acts = _actions(snap, requests, block_size)
+    # Outcomes feed the store, the patches and the report: compute them once.
+    acts = materialize(_actions(snap, requests, block_size))
 
     per_doc = acts.groupBy(*KEY).agg(
         F.max_by(F.struct(F.col("op").alias("op"), F.col("_obj").alias("obj")),

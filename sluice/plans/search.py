@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import search
 from sluice.plans.documents import store
+from sluice.session import materialize
 from sluice.sources.tables import read_table
 
 # The reference query: index, type, field, text and page size.
@@ -24,8 +25,13 @@ def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", "doc_index", "doc_type", "field", "query_text", "size")
 
 
+def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document store, computed once: the match, the statistics and the sources all read it."""
+    return materialize(store(spark, tables_dir))
+
+
 def _matches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    docs = store(spark, tables_dir)
+    docs = corpus(spark, tables_dir)
     reqs = search_requests(spark, tables_dir)
     return search.search_match(docs, reqs), reqs, docs
 
@@ -53,7 +59,7 @@ def search_single_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     With no match the result is one row with null rank, doc_id and score.
     """
-    docs = store(spark, tables_dir)
+    docs = corpus(spark, tables_dir)
     request = spark.createDataFrame([(1, SINGLE_QUERY["doc_index"], SINGLE_QUERY["doc_type"],
                                       SINGLE_QUERY["field"], SINGLE_QUERY["query_text"], SINGLE_QUERY["size"])],
                                     "request_id long, doc_index string, doc_type string, field string, "

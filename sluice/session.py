@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: runtime re-planning, skew splitting for joins,
 # and partition coalescing so small inputs do not run hundreds of empty tasks.
@@ -63,3 +63,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, name: str) -> str:
     """A path under the work folder that no earlier run has used."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared work folder and cut its lineage.
+
+    For intermediate results that several branches of a plan read: without
+    it each branch recomputes them from the sources.  Uses reliable
+    checkpoints, so a lost executor does not lose the result.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
