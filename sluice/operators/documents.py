@@ -60,16 +60,27 @@ def object_text(obj: Column) -> Column:
 
 
 def prepare_snapshot(snapshot: DataFrame) -> DataFrame:
-    """One row per document (copies of a document are identical)."""
-    return snapshot.select(*KEY, "version", "source").dropDuplicates(KEY)
+    """One row per document (copies of a document are identical).
+
+    A stored state may hold tombstones - deleted documents kept with their
+    version (``deleted`` true) so versions keep rising after a delete.
+    """
+    deleted = F.col("deleted") if "deleted" in snapshot.columns else F.lit(False)
+    return snapshot.select(*KEY, "version", "source", deleted.alias("deleted")).dropDuplicates(KEY)
 
 
 @dataclass
 class Applied:
-    """Result of applying a request log: per-action outcomes and the final store."""
+    """Result of applying a request log.
+
+    ``actions``: per-request outcomes.  ``store``: the live documents.
+    ``state``: the live documents and the tombstones of deleted ones, with
+    ``deleted`` and ``last_seq`` columns, to apply later logs to.
+    """
 
     actions: DataFrame
     store: DataFrame
+    state: DataFrame
 
 
 def _actions(snapshot: DataFrame, requests: DataFrame, block_size: int) -> DataFrame:
@@ -96,7 +107,7 @@ def _actions(snapshot: DataFrame, requests: DataFrame, block_size: int) -> DataF
         F.max(F.when(F.col("_reset"), F.col("seq"))).alias("_b_last_reset_seq"),
         F.sum(fixed_ok.cast("long")).alias("_b_fixed_ok"),
         F.sum(depends.cast("long")).alias("_b_dep"))
-    snap = snapshot.select(*KEY, F.col("version").alias("_v0"), F.lit(True).alias("_in_snapshot"))
+    snap = snapshot.select(*KEY, F.col("version").alias("_v0"), (~F.col("deleted")).alias("_in_snapshot"))
     over_blocks = Window.partitionBy(*KEY).orderBy(_BLK)
     earlier = over_blocks.rowsBetween(_UNBOUNDED, -1)
     in_state = F.last("_b_last_reset", ignorenulls=True).over(earlier)
@@ -187,9 +198,15 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
     touched = (live.join(merged, KEY)
                .select(*KEY, "version", object_text(F.col("_merged")).alias("source"), "last_seq"))
     untouched = (snap.join(per_doc.select(*KEY), KEY, "left_anti")
-                 .select(*KEY, "version", "source", F.lit(None).cast("long").alias("last_seq")))
+                 .select(*KEY, "version", "source", F.lit(None).cast("long").alias("last_seq"), "deleted"))
+    dead = (per_doc.filter(~present)
+            .select(*KEY, (F.coalesce(F.col("_v0"), F.lit(0)) + F.col("_n_ok")).alias("version"),
+                    F.lit(None).cast("string").alias("source"), "last_seq", F.lit(True).alias("deleted")))
+    live_touched = touched.withColumn("deleted", F.lit(False))
+    state = untouched.unionByName(live_touched).unionByName(dead)
+    store = untouched.filter(~F.col("deleted")).drop("deleted").unionByName(touched)
     actions = acts.select("seq", "op", *KEY, "status", "failed", "message", "version")
-    return Applied(actions=actions, store=untouched.unionByName(touched))
+    return Applied(actions=actions, store=store, state=state)
 
 
 def index_documents(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
@@ -230,7 +247,7 @@ def update_documents(snapshot: DataFrame, patches: DataFrame) -> DataFrame:
     JSON object, fails; documents with at least one successful patch are
     returned with their merged object and raised version.
     """
-    snap = prepare_snapshot(snapshot)
+    snap = prepare_snapshot(snapshot).filter(~F.col("deleted"))
     ok = (patches.select("seq", *KEY, json_object(F.col("source")).alias("_obj"))
           .filter(F.col("_obj").isNotNull())
           .join(snap.select(*KEY), KEY, "left_semi"))
@@ -244,7 +261,8 @@ def update_documents(snapshot: DataFrame, patches: DataFrame) -> DataFrame:
 
 def delete_documents(snapshot: DataFrame, deletes: DataFrame) -> DataFrame:
     """Stored documents that no delete request targets, unchanged."""
-    return prepare_snapshot(snapshot).join(deletes.select(*KEY), KEY, "left_anti")
+    live = prepare_snapshot(snapshot).filter(~F.col("deleted")).drop("deleted")
+    return live.join(deletes.select(*KEY), KEY, "left_anti")
 
 
 def get_documents(store: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -86,8 +86,13 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         return [F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_off")]
 
     def inner(_earlier, upto):
-        total = F.col("_off") + F.coalesce(F.sum("_v").over(upto), F.lit(0))
-        return [(total if exact else total.cast("double")).alias(out_col)]
+        # DECIMAL(36,18) operands keep all 18 fractional digits through the addition.
+        width = "long" if exact else "decimal(36,18)"
+        total = (F.coalesce(F.col("_off"), F.lit(0)).cast(width)
+                 + F.coalesce(F.sum("_v").over(upto), F.lit(0)).cast(width))
+        # Through text: Spark's direct decimal-to-double cast is not always the
+        # nearest double, the JVM's text parser is.
+        return [(total if exact else total.cast("string").cast("double")).alias(out_col)]
 
     out = blocked_scan(staged, keys, order_cols, [F.sum("_v").alias("_bsum")],
                        prefix, inner, block_size)

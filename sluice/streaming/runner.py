@@ -18,3 +18,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str, query_name: str) ->
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, query_name: str) -> StreamingQuery:
+    """Start ``writer``, let it run micro-batches until its source has no new data, stop it.
+
+    For sources that cut their own micro-batches (rate-limited custom
+    sources), where ``availableNow`` would plan a single batch.
+    """
+    query = writer.option("checkpointLocation", checkpoint).queryName(query_name).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
