@@ -35,24 +35,40 @@ NORMAL_TEXT = "正常"
 
 
 def _parsed_fields(value: Column) -> dict[str, Column]:
-    """Field expressions and the rejection reason for a reading line."""
-    body = F.regexp_replace(value, ",+$", "")
-    parts = F.split(body, ",", -1)
+    """Field expressions and the rejection reason for a reading line.
+
+    ``split`` with a limit of 4 gives the first three fields and the rest of
+    the line without a regular expression.  Trailing empty fields only
+    matter when the third field is empty: then at least three fields remain
+    only if something other than commas follows it.
+    """
+    parts = F.split(value, ",", 4)
+    n = F.size(parts)
+    third_raw = F.get(parts, 2)
+    rest = F.get(parts, 3)
+    too_few = (n < 3) | ((third_raw == F.lit("")) & F.coalesce(~rest.rlike("[^,]"), F.lit(True)))
     id_text = strip_controls(F.get(parts, 0))
     ts_text = strip_controls(F.get(parts, 1))
-    temp_text = strip_controls(F.get(parts, 2))
+    temp_text = strip_controls(third_raw)
     ts_value = F.when(ts_text.rlike(INTEGER_PATTERN), ts_text.try_cast("bigint"))
     temp_value = F.when(temp_text.rlike(NUMBER_PATTERN), temp_text.try_cast("double"))
-    reason = (F.when(value.isNull() | (F.size(parts) < 3), F.lit("fields"))
+    reason = (F.when(value.isNull() | too_few, F.lit("fields"))
               .when(ts_value.isNull(), F.lit("timestamp"))
               .when(temp_value.isNull(), F.lit("temperature")))
     return {"id": id_text, "timestamp": ts_value, "temperature": temp_value, "reason": reason}
 
 
 def with_parse(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``id``, ``timestamp``, ``temperature`` and ``reason`` (null when accepted)."""
+    """Add ``id``, ``timestamp``, ``temperature`` and ``reason`` (null when accepted).
+
+    The parse is one struct expression unpacked by ``inline``: a later
+    filter on ``reason`` then reads the parsed value instead of having the
+    optimizer copy every parse expression into the filter and the
+    projection.
+    """
     fields = _parsed_fields(F.col(value_col))
-    return lines.select("*", *[expr.alias(name) for name, expr in fields.items()])
+    packed = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return lines.select("*", F.inline(F.array(packed)))
 
 
 def parse_readings(lines: DataFrame, seq_col: str = "line_id",
