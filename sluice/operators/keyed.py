@@ -32,12 +32,25 @@ DEFAULT_BLOCK = 1 << 20
 _BLK = "_blk"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Inner join on ``cols`` where null keys match each other."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
+def _key_parts(df: DataFrame, keys: Sequence[str]) -> list[tuple[str, Column]]:
+    """Non-null stand-ins for the keys: a filled value and a null flag per key.
+
+    Joining and partitioning on these plain columns matches null keys to each
+    other, and keeps the join's output partitioned exactly as the following
+    window needs, so no extra shuffle is planned between them.
+    """
+    parts = []
+    for i, key in enumerate(keys):
+        dtype = df.schema[key].dataType.typeName()
+        if dtype == "string":
+            filled = F.coalesce(F.col(key), F.lit(""))
+        elif dtype in ("long", "integer", "short", "byte", "double", "float"):
+            filled = F.coalesce(F.col(key), F.lit(0).cast(dtype))
+        else:
+            filled = F.col(key)
+        parts.append((f"_k{i}", filled))
+        parts.append((f"_n{i}", F.col(key).isNull()))
+    return parts
 
 
 def blocked_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
@@ -55,18 +68,20 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     columns, which may refer to the ``block_prefix`` columns.
     """
     keys = list(keys)
-    blocked = df.withColumn(_BLK, F.floor(F.col(order_cols[0]) / F.lit(block_size)).cast("long"))
-    totals = blocked.groupBy(*keys, _BLK).agg(*block_aggs)
-    over_blocks = Window.partitionBy(*keys).orderBy(_BLK)
+    key_parts = _key_parts(df, keys)
+    part_names = [name for name, _ in key_parts]
+    blocked = df.select("*", *[expr.alias(name) for name, expr in key_parts],
+                        F.floor(F.col(order_cols[0]) / F.lit(block_size)).cast("long").alias(_BLK))
+    totals = blocked.groupBy(*part_names, _BLK).agg(*block_aggs)
+    over_blocks = Window.partitionBy(*part_names).orderBy(_BLK)
     earlier_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
     upto_block = over_blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix = totals.select(*keys, _BLK, *block_prefix(earlier_blocks, upto_block))
-    joined = _null_safe_join(blocked, prefix, [*keys, _BLK])
-    in_block = Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
+    prefix = totals.select(*part_names, _BLK, *block_prefix(earlier_blocks, upto_block))
+    joined = blocked.join(prefix, [*part_names, _BLK])
+    in_block = Window.partitionBy(*part_names, _BLK).orderBy(*order_cols)
     earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto_row = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix_cols = [c for c in prefix.columns if c not in (*keys, _BLK)]
-    return joined.select(*df.columns, *inner(earlier_rows, upto_row)).drop(*prefix_cols)
+    return joined.select(*df.columns, *inner(earlier_rows, upto_row))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
@@ -105,9 +120,8 @@ def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     def prefix(earlier, _upto):
         return [F.coalesce(F.sum("_bcount").over(earlier), F.lit(0)).alias("_off")]
 
-    def inner(_earlier, _upto):
-        ordered = Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
-        return [(F.col("_off") + F.row_number().over(ordered)).cast("long").alias(out_col)]
+    def inner(_earlier, upto):
+        return [(F.col("_off") + F.row_number().over(upto)).cast("long").alias(out_col)]
 
     return blocked_scan(df, keys, order_cols, [F.count(F.lit(1)).alias("_bcount")],
                         prefix, inner, block_size)
@@ -125,9 +139,8 @@ def rolling_reduce(readings: DataFrame, key: str = "id", order_col: str = "seq",
         return [F.coalesce(F.sum("_bcount").over(earlier), F.lit(0)).alias("_off"),
                 F.first("_bfirst").over(upto).alias("_first_ts")]
 
-    def inner(_earlier, _upto):
-        ordered = Window.partitionBy(key, _BLK).orderBy(order_col)
-        n = F.col("_off") + F.row_number().over(ordered)
+    def inner(_earlier, upto):
+        n = F.col("_off") + F.row_number().over(upto)
         return [(F.col("_first_ts") + n - F.lit(1)).cast("long").alias("_rolled")]
 
     aggs = [F.count(F.lit(1)).alias("_bcount"), F.min_by(ts_col, order_col).alias("_bfirst")]
