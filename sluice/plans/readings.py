@@ -12,7 +12,6 @@ tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.operators import keyed, readings as rd, routing
 from sluice.plans.reference_sql import READINGS_CTE, ROLLED_CTE, parse_ctes, reading_text_sql

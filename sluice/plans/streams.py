@@ -19,13 +19,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from sluice.operators import documents as docs
 from sluice.operators import readings as rd
 from sluice.operators import words
-from sluice.operators.keyed import running_count
 from sluice.session import new_path
 from sluice.sinks import files, tables
 from sluice.sources.ordered import column_bounds, ordered_stream
 from sluice.sources.tables import table_path
 from sluice.streaming.runner import run_until_caught_up
-from sluice.streaming.state import rolling_reduce_state, running_level_state
+from sluice.streaming.state import rolling_reduce_state, running_count_state, running_level_state
 from sluice.streaming.state_tables import apply_epoch, epoch_version, previous_version
 
 BATCHES_PER_PART = 2
@@ -102,40 +101,20 @@ def running_word_totals_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def socket_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every token of a line stream, its word's running count so far.
 
-    Per-word totals are state kept as a table version per micro-batch; each
-    micro-batch's running counts are a skew-safe ordered scan plus the
-    stored total.  A replayed micro-batch finds its version committed and
-    rewrites the same output.
+    The count per word is streaming state (one long per word, kept in the
+    state store and checkpointed); each micro-batch prints a capped sample
+    of ``(word,count)`` records.
     """
     root = new_path(spark, "socket-words")
-    state_root = f"{root}/totals"
-    tables.write_version(spark.createDataFrame([], "word STRING, total BIGINT"), state_root)
 
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            count_batch(batch, epoch)
-        finally:
-            batch.unpersist()
-
-    def count_batch(batch: DataFrame, epoch: int) -> None:
-        version = epoch_version(epoch)
-        before = previous_version(spark, state_root, version)
-        counted = running_count(batch, ["word"], ["line_id", "pos"], "_n")
-        out = (counted.join(before, "word", "left")
-               .select("line_id", "pos", "word",
-                       (F.col("_n") + F.coalesce("total", F.lit(0))).alias("running_count")))
-        out.write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch}")
-        files.console_sample(out.select(F.concat(F.lit("("), "word", F.lit(","),
-                                                 F.col("running_count").cast("string"), F.lit(")"))
-                                        .alias("value")), PRINT_CAP)
-        added = batch.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-        apply_epoch(spark, state_root, epoch,
-                    lambda current: current.unionByName(added).groupBy("word").agg(F.sum("total").alias("total")))
+    def print_and_keep(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch}")
+        files.console_sample(words.render_word_counts(batch), PRINT_CAP)
 
     def build(stream: DataFrame) -> dict[str, DataStreamWriter]:
         tokens = words.tokenize(stream.select("line_id", "value"))
-        return {"counts": tokens.writeStream.foreachBatch(per_batch)}
+        counted = running_count_state(tokens)
+        return {"counts": counted.writeStream.outputMode("append").foreachBatch(print_and_keep)}
 
     run_in_two_parts(spark, table_path(tables_dir, "text_lines"), "line_id", root, build)
     return spark.read.parquet(f"{root}/counts").select("line_id", "pos", "word", "running_count")

@@ -83,3 +83,27 @@ def running_level_state(steps: DataFrame, start: float = 65.0, key: str = "senso
 
     return steps.groupBy(key).applyInPandasWithState(
         fold, out_schema, "total STRING", "append", GroupStateTimeout.NoTimeout)
+
+
+def running_count_state(tokens: DataFrame, key: str = "word",
+                        order_cols: tuple[str, ...] = ("line_id", "pos")) -> DataFrame:
+    """Streaming form of a running count per key: 1, 2, 3, ... in order.
+
+    State per key: the number of rows seen so far.  A key's rows of one
+    micro-batch are numbered after that count in ``order_cols`` order, so a
+    hot key costs one task per micro-batch, bounded by the micro-batch size.
+    """
+    cols = list(order_cols)
+    out_schema = f"{cols[0]} BIGINT, {cols[1]} INT, {key} STRING, running_count BIGINT"
+
+    def count(key_values, frames, state: GroupState):
+        parts = list(frames)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        rows = rows.sort_values(cols, kind="stable").reset_index(drop=True)
+        seen = state.get[0] if state.exists else 0
+        state.update((int(seen + len(rows)),))
+        yield pd.DataFrame({cols[0]: rows[cols[0]].astype("int64"), cols[1]: rows[cols[1]].astype("int32"),
+                            key: rows[key], "running_count": seen + pd.RangeIndex(1, len(rows) + 1).to_numpy()})
+
+    return tokens.groupBy(key).applyInPandasWithState(
+        count, out_schema, "seen BIGINT", "append", GroupStateTimeout.NoTimeout)
