@@ -14,7 +14,8 @@ running operators here are exact two-level scans instead:
 4. a window per ``(key, block)`` finishes the scan inside the block.
 
 The join in step 4 and the inner window share the ``(key, block)`` hash
-partitioning, so the big input is shuffled once.  A block holds at most ``B``
+partitioning, so the big input is shuffled once; the totals of step 2 read
+only the key and order columns and are combined map-side.  A block holds at most ``B``
 ordering values, which bounds the largest task whatever the key skew.
 """
 
@@ -71,7 +72,8 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     key_parts = _key_parts(df, keys)
     part_names = [name for name, _ in key_parts]
     blocked = df.select("*", *[expr.alias(name) for name, expr in key_parts],
-                        F.floor(F.col(order_cols[0]) / F.lit(block_size)).cast("long").alias(_BLK))
+                        F.coalesce(F.floor(F.col(order_cols[0]) / F.lit(block_size)).cast("long"),
+                                   F.lit(0).cast("long")).alias(_BLK))
     totals = blocked.groupBy(*part_names, _BLK).agg(*block_aggs)
     over_blocks = Window.partitionBy(*part_names).orderBy(_BLK)
     earlier_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)

@@ -168,19 +168,20 @@ WARNING_PROJECTION_SQL = f"WITH {ROLLED_CTE} SELECT seq, id, temperature FROM ta
 
 
 def union_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The high and the low selections merged back, duplicates kept."""
-    tagged = tagged_readings(spark, tables_dir)
-    return routing.union_streams(routing.select_tag(tagged, "high"), routing.select_tag(tagged, "low"))
+    """The high and the low selections merged back, duplicates kept.
+
+    Both selections come from one fold: the union is taken in one pass over
+    the tagged rows, so the fold is not planned once per branch.
+    """
+    return routing.union_of_selections(tagged_readings(spark, tables_dir), ["high", "low"])
 
 
 UNION_STREAMS_SQL = SPLIT_TAGS_SQL
 
 
 def connect_comap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warning pairs and low readings merged into one status stream."""
-    tagged = tagged_readings(spark, tables_dir)
-    warnings = routing.warning_projection(routing.select_tag(tagged, "high"))
-    return routing.connect_comap(warnings, routing.select_tag(tagged, "low"))
+    """Warning pairs and low readings merged into one status stream, in one pass over the fold."""
+    return routing.status_stream(tagged_readings(spark, tables_dir), "high")
 
 
 CONNECT_COMAP_SQL = (f"WITH {ROLLED_CTE} SELECT seq, id, CASE WHEN tag = 'high' THEN temperature END "

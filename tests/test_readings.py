@@ -114,3 +114,14 @@ def test_keyed_fold_is_sequential(spark):
         acc[k] = float(i) if k not in acc else 0.5 * acc[k] + 0.5 * i
         expect[i] = acc[k]
     assert got == expect
+
+
+def test_one_pass_forms_equal_branch_unions(spark, sf_small):
+    tagged = plans.tagged_readings(spark, sf_small)
+    high, low = routing.select_tag(tagged, "high"), routing.select_tag(tagged, "low")
+    assert sorted(map(str, routing.union_of_selections(tagged, ["high", "low"]).collect())) == sorted(
+        map(str, routing.union_streams(high, low).collect()))
+    assert sorted(map(str, routing.status_stream(tagged).collect())) == sorted(
+        map(str, routing.connect_comap(routing.warning_projection(high), low).collect()))
+    both = spark.createDataFrame([(1, ["a", "b"]), (2, ["b"]), (3, [])], "seq long, tags array<string>")
+    assert sorted(r.seq for r in routing.union_of_selections(both, ["a", "b"]).collect()) == [1, 1, 2]
