@@ -1,6 +1,6 @@
 """Command-line entry point: run one job over a tables folder, write its result.
 
-    python -m sluice.plans.jobs <job> --tables <folder> --output <folder> [--format parquet]
+    python -m sluice.plans.jobs <job> --tables <folder> --output <folder> [--rejects <folder>]
 
 The job runs as a Spark application named after it.  The output folder must
 not exist: a job never overwrites an earlier result.
@@ -48,11 +48,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None, help="Spark master; default from spark-submit")
+    parser.add_argument("--rejects", default=None,
+                        help="new folder for the reading lines that do not parse, with their line_id")
     args = parser.parse_args(argv)
     spark = build_session(args.master or "local[*]", app_name=args.job) if args.master else \
         SparkSession.builder.appName(args.job).getOrCreate()
     result = JOBS[args.job](spark, args.tables)
     result.write.mode("errorifexists").format(args.format).save(args.output)
+    if args.rejects:
+        readings.parse_rejects(spark, args.tables).write.mode("errorifexists").format(args.format).save(
+            args.rejects)
 
 
 if __name__ == "__main__":
