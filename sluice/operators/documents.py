@@ -41,6 +41,7 @@ from sluice.session import materialize
 KEY = ["doc_index", "doc_type", "doc_id"]
 STORE_COLUMNS = [*KEY, "version", "source"]
 _BLK = "_blk"
+_INDEX, _DELETE = 1, 2
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -94,16 +95,17 @@ def _actions(snapshot: DataFrame, requests: DataFrame, block_size: int) -> DataF
             .withColumn(_BLK, F.floor(F.col("seq") / F.lit(block_size)).cast("long")))
 
     in_block = Window.partitionBy(*KEY, _BLK).orderBy("seq")
-    reset_op = F.when(F.col("_reset"), op)
+    # Resets as small integers (1 index, 2 delete) keep the block aggregation hash-based.
+    reset_code = F.when(F.col("_reset"), F.when(op == F.lit("index"), F.lit(_INDEX)).otherwise(F.lit(_DELETE)))
     rows = reqs.withColumn("_prev_in_blk",
-                           F.last(reset_op, ignorenulls=True).over(in_block.rowsBetween(_UNBOUNDED, -1)))
+                           F.last(reset_code, ignorenulls=True).over(in_block.rowsBetween(_UNBOUNDED, -1)))
     valid_update = (op == F.lit("update")) & F.col("_valid")
-    fixed_ok = F.col("_reset") | (valid_update & F.coalesce(F.col("_prev_in_blk") == F.lit("index"),
+    fixed_ok = F.col("_reset") | (valid_update & F.coalesce(F.col("_prev_in_blk") == F.lit(_INDEX),
                                                              F.lit(False)))
     depends = valid_update & F.col("_prev_in_blk").isNull()
 
     blocks = rows.groupBy(*KEY, _BLK).agg(
-        F.max_by(reset_op, F.when(F.col("_reset"), F.col("seq"))).alias("_b_last_reset"),
+        F.max_by(reset_code, F.when(F.col("_reset"), F.col("seq"))).alias("_b_last_reset"),
         F.max(F.when(F.col("_reset"), F.col("seq"))).alias("_b_last_reset_seq"),
         F.sum(fixed_ok.cast("long")).alias("_b_fixed_ok"),
         F.sum(depends.cast("long")).alias("_b_dep"))
@@ -114,7 +116,7 @@ def _actions(snapshot: DataFrame, requests: DataFrame, block_size: int) -> DataF
     blocks = (blocks.join(snap, KEY, "left")
               .withColumn("_in_snapshot", F.coalesce(F.col("_in_snapshot"), F.lit(False)))
               .withColumn("_in_present", F.when(in_state.isNull(), F.col("_in_snapshot"))
-                          .otherwise(in_state == F.lit("index")))
+                          .otherwise(in_state == F.lit(_INDEX)))
               .withColumn("_b_ok", F.col("_b_fixed_ok")
                           + F.when(F.col("_in_present"), F.col("_b_dep")).otherwise(F.lit(0)))
               .withColumn("_ok_before", F.coalesce(F.sum("_b_ok").over(earlier), F.lit(0)))
@@ -122,7 +124,7 @@ def _actions(snapshot: DataFrame, requests: DataFrame, block_size: int) -> DataF
     carried = blocks.select(*KEY, _BLK, "_in_present", "_in_snapshot", "_v0", "_ok_before", "_final_reset_seq")
 
     present_before = F.when(F.col("_prev_in_blk").isNull(), F.col("_in_present")).otherwise(
-        F.col("_prev_in_blk") == F.lit("index"))
+        F.col("_prev_in_blk") == F.lit(_INDEX))
     joined = rows.join(carried, [*KEY, _BLK]).withColumn("_present_before", present_before)
     failed = ~F.col("_valid") | ((op == F.lit("update")) & ~F.col("_present_before"))
     joined = joined.withColumn("failed", failed)

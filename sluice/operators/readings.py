@@ -136,12 +136,22 @@ def alert_messages(readings: DataFrame, threshold: float = 35.0) -> DataFrame:
                                                 F.col("temperature")).alias("message"))
 
 
+_FIXED_WIDTH = ("long", "integer", "short", "byte", "double", "float", "boolean", "date", "timestamp")
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str, value_cols: list[str]) -> DataFrame:
     """One row per ``key`` with the values of its row of largest ``order_col``.
 
-    ``max_by`` over a struct is a partial aggregation: each task keeps one row
+    A grouped ``max_by`` is a partial aggregation: each task keeps one row
     per key before the shuffle, so a hot key costs no more than a cold one.
+    With fixed-width values each column gets its own ``max_by``, which plans
+    as a hash aggregation; other values travel in one struct (a sort-based
+    aggregation, still combined map-side).
     """
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    if all(types[c] in _FIXED_WIDTH for c in value_cols):
+        aggs = [F.max(order_col).alias(order_col)] + [F.max_by(c, order_col).alias(c) for c in value_cols]
+        return df.groupBy(key).agg(*aggs)
     packed = F.struct(*[F.col(c) for c in [order_col, *value_cols]])
     latest = df.groupBy(key).agg(F.max_by(packed, F.col(order_col)).alias("_last"))
     return latest.select(key, *[F.col(f"_last.{c}").alias(c) for c in [order_col, *value_cols]])
