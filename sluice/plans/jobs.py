@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import delivery, documents, readings, search, topics, user_functions, words
+from sluice.plans import delivery, documents, quality, readings, search, topics, user_functions, words
 from sluice.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -38,6 +38,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "topic_labelled_print": topics.topic_labelled_print,
     "topic_upsert_stream": topics.topic_upsert_stream,
     "udf_keyed_reduce": user_functions.udf_keyed_reduce,
+    "late_reading_report": quality.late_reading_report,
+    "retried_readings": quality.retried_readings,
 }
 
 
