@@ -1,4 +1,4 @@
-"""Text forms of records, as the reference jobs print and publish them.
+"""Text forms of records, as the reading and word jobs print and publish them.
 
 A double prints in the JVM's ``Double.toString`` form: the shortest decimal
 that reads back to the same value, at least one fractional digit, scientific

@@ -15,7 +15,7 @@ from sluice.plans.documents import store
 from sluice.session import materialize
 from sluice.sources.tables import read_table
 
-# The reference query: index, type, field, text and page size.
+# The standard single query: index, type, field, query text and page size.
 SINGLE_QUERY = {"doc_index": "people", "doc_type": "staff", "field": "note",
                 "query_text": "Ka, ro vin TEL mi", "size": 10}
 
