@@ -21,12 +21,16 @@ MILLIS_ABOVE = 100_000_000_000
 
 def seconds(ts: Column) -> Column:
     """A reading timestamp in seconds, whichever unit it was written in."""
-    return F.when(F.abs(ts) > F.lit(MILLIS_ABOVE), F.floor(ts / F.lit(1000))).otherwise(ts).cast("long")
+    return F.when(_is_millis(ts), F.floor(ts / F.lit(1000))).otherwise(ts).cast("long")
+
+
+def _is_millis(ts: Column) -> Column:
+    return (ts > F.lit(MILLIS_ABOVE)) | (ts < F.lit(-MILLIS_ABOVE))
 
 
 def timestamp_units(readings: DataFrame) -> DataFrame:
     """``(seq, id, timestamp, unit, seconds)`` with ``unit`` ``s`` or ``ms``."""
-    unit = F.when(F.abs(F.col("timestamp")) > F.lit(MILLIS_ABOVE), F.lit("ms")).otherwise(F.lit("s"))
+    unit = F.when(_is_millis(F.col("timestamp")), F.lit("ms")).otherwise(F.lit("s"))
     return readings.select("seq", "id", "timestamp", unit.alias("unit"), seconds(F.col("timestamp")).alias("seconds"))
 
 

@@ -111,6 +111,7 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
         topic.write_message_files(msgs, f"{root}/topic/epoch={epoch}", mode="overwrite")
 
     def to_console(batch: DataFrame, epoch: int) -> None:
+        files.console_sample(batch, CONSOLE_CAP)
         batch.select("seq", F.col("value").alias("line")).write.mode("overwrite").parquet(
             f"{root}/console/epoch={epoch}")
 
