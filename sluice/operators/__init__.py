@@ -1,0 +1 @@
+"""Operators: ``DataFrame -> DataFrame`` functions built from Spark SQL expressions."""

@@ -1,0 +1 @@
+"""Structured Streaming pieces: per-key state functions, state tables, runners."""

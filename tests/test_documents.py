@@ -173,3 +173,17 @@ def test_small_log_rules(spark):
     empty = docs.count_documents(applied.store, "nobody", "none").collect()
     assert empty[0]["count"] == 0
     assert applied.actions.filter(F.col("failed")).count() == 2
+
+
+def test_session_on_tables_with_copies_and_nulls(spark):
+    import os
+
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    snap = _rows(odd, "select doc_index, doc_type, doc_id, version, source from '{d}/doc_snapshot.parquet'")
+    reqs = _rows(odd, "select seq, op, doc_index, doc_type, doc_id, source from '{d}/doc_requests.parquet'")
+    store, actions = apply_log(snap, reqs)
+    assert _store(plans.document_request_session(spark, odd)) == store
+    got = {r.seq: (r.status, r.version) for r in plans.doc_bulk_report(spark, odd).join(
+        plans.doc_versions(spark, odd), "seq").collect()}
+    assert got == {a[0]: (a[3], a[4]) for a in actions}
