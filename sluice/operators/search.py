@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import search_tokens
 from sluice.operators.documents import json_object
+from sluice.session import materialize
 
 CORPUS_KEY = ["doc_index", "doc_type"]
 TOP_K_BUCKETS = 32
@@ -66,7 +67,8 @@ def field_postings(store: DataFrame, wanted_terms: DataFrame) -> DataFrame:
 def search_match(store: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, doc_id, score)`` for every request and matching document."""
     terms = request_terms(requests)
-    postings = field_postings(store, terms)
+    # The postings feed both the term statistics and the matches: tokenise once.
+    postings = materialize(field_postings(store, terms))
     corpus_size = store.groupBy(*CORPUS_KEY).agg(F.count(F.lit(1)).alias("n_docs"))
     doc_freq = postings.groupBy(*CORPUS_KEY, "field", "term").agg(F.count(F.lit(1)).alias("df"))
     stats = doc_freq.join(corpus_size, CORPUS_KEY)
