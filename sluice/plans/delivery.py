@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from sluice.operators import readings as rd
 from sluice.plans.readings import accepted_readings
+from sluice.plans.reference_sql import READINGS_CTE, java_double_sql, reading_text_sql
 from sluice.session import new_path
 from sluice.sinks import files, foreach, keyvalue, search_index, sql, tables, topic
-from sluice.plans.reference_sql import READINGS_CTE, java_double_sql, reading_text_sql
 from sluice.sources.tables import read_table
 from sluice.streaming.runner import run_available
 
@@ -79,7 +79,7 @@ def labelled_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     rendered = rd.render_records(accepted_readings(spark, tables_dir))
     lines = files.labelled_lines(rendered, LABEL)
     out = new_path(spark, "labelled-print")
-    lines.coalesce(1).write.mode("errorifexists").parquet(out)
+    files.one_writer(lines).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

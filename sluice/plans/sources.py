@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions.render import labelled, reading_text
 from sluice.operators.readings import READING_SCHEMA
 from sluice.session import new_path
+from sluice.sinks import files
 from sluice.sources import text
 from sluice.sources.collection import collection_source
 from sluice.streaming.runner import run_available
@@ -58,14 +59,14 @@ def sensor_source_prints(spark: SparkSession, tables_dir: str, readings: Sequenc
     printed2 = lines.select(F.col("line_id").alias("seq"), labelled("stream2:", F.col("value")).alias("line"))
 
     def print_batch(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{root}/stream2/epoch={epoch}")
+        files.one_writer(batch).write.mode("overwrite").parquet(f"{root}/stream2/epoch={epoch}")
 
     query = (printed2.writeStream.foreachBatch(print_batch).option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     listed = spark.createDataFrame(list(readings), READING_SCHEMA)
     printed1 = listed.select("seq", labelled("stream1:", reading_text(F.col("id"), F.col("timestamp"),
                                                                       F.col("temperature"))).alias("line"))
-    printed1.coalesce(1).write.mode("errorifexists").parquet(f"{root}/stream1")
+    files.one_writer(printed1).write.mode("errorifexists").parquet(f"{root}/stream1")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -32,10 +32,19 @@ def csv_lines(df: DataFrame, quoted: bool = True) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, single_writer: bool = False) -> None:
     """Write a one-column frame as text lines ending in LF; fail if ``path`` exists."""
-    out = lines.coalesce(1) if single_writer else lines
+    out = one_writer(lines) if single_writer else lines
     out.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
+def one_writer(df: DataFrame) -> DataFrame:
+    """Route all rows to one task for writing, after computing them in parallel.
+
+    ``repartition(1)`` rather than ``coalesce(1)``: a coalesce would also
+    pull the upstream computation into that single task.
+    """
+    return df.repartition(1)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path``, split on LF only."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
