@@ -79,7 +79,10 @@ def print_through_one_writer(lines: DataFrame, path: str) -> None:
     write_lines(lines.select("line"), path, single_writer=True)
 
 
-def console_sample(df: DataFrame, cap: int = 20, col: str = "value") -> list[str]:
+DEFAULT_CAP = 20
+
+
+def console_sample(df: DataFrame, cap: int = DEFAULT_CAP, col: str = "value") -> list[str]:
     """Print up to ``cap`` full values on the driver console and return them.
 
     Only ``cap`` rows are fetched (``take``), never the whole input.
