@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.operators import readings as rd
 from sluice.plans.readings import accepted_readings
 from sluice.plans.reference_sql import READINGS_CTE, java_double_sql, reading_text_sql
-from sluice.session import new_path
+from sluice.session import materialize, new_path
 from sluice.sinks import files, foreach, keyvalue, search_index, sql, tables, topic
 from sluice.sources.tables import read_table
 from sluice.streaming.runner import run_available
@@ -53,19 +53,40 @@ def readings_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One string-valued search document per reading, with a replay-safe id."""
+    """One string-valued search document per reading, with a replay-safe id.
+
+    The documents are computed once, written as bulk index requests (NDJSON
+    action and source lines) for index ``sensor2``, type ``TestData``, and
+    a capped sample is printed; the documents themselves are returned.
+    """
     readings = accepted_readings(spark, tables_dir)
     doc_id = F.concat(F.lit("reading_lines-"), F.col("seq").cast("string"))
-    return search_index.reading_documents(readings, doc_id)
+    docs = materialize(search_index.reading_documents(readings, doc_id))
+    search_index.bulk_lines(docs).write.mode("errorifexists").option("lineSep", "\n").text(
+        new_path(spark, "index-bulk"))
+    files.console_sample(docs.select(F.col("doc_id").alias("value")), CONSOLE_CAP)
+    return docs
 
 
 def readings_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rendered readings published to the output topic without a key."""
-    rendered = rd.render_records(accepted_readings(spark, tables_dir))
-    messages = topic.encode_messages(rendered, topic.DEFAULT_TOPIC, keep=("seq",))
-    out = new_path(spark, "topic-kafka2sink")
-    topic.write_message_files(messages, out)
-    return spark.read.parquet(out).select("seq", "topic", F.col("value").cast("string").alias("value"))
+    """Rendered readings published to the output topic without a key, and printed.
+
+    Reading lines are read as a checkpointed stream; each micro-batch's
+    messages are kept once (a replayed micro-batch rewrites its own folder)
+    and a capped sample is printed.
+    """
+    root = new_path(spark, "topic-kafka2sink")
+    lines = (spark.readStream.schema("line_id BIGINT, file_path STRING, line_no INT, value STRING")
+             .option("pathGlobFilter", "reading_lines.parquet").parquet(tables_dir))
+    rendered = rd.render_records(rd.parse_readings(lines))
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        messages = topic.encode_messages(batch, topic.DEFAULT_TOPIC, keep=("seq",))
+        topic.write_message_files(messages, f"{root}/epoch={epoch}", mode="overwrite")
+        files.console_sample(batch, CONSOLE_CAP)
+
+    run_available(rendered.writeStream.foreachBatch(publish), f"{root}/_checkpoint", f"readings-to-topic-{root[-12:]}")
+    return spark.read.parquet(root).select("seq", "topic", F.col("value").cast("string").alias("value"))
 
 
 def topic_sink_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +137,7 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
             f"{root}/console/epoch={epoch}")
 
     writer = rendered.writeStream.foreachBatch(foreach.fan_out_batch({"topic": to_topic, "console": to_console}))
-    run_available(writer, f"{root}/_checkpoint", "fan_out")
+    run_available(writer, f"{root}/_checkpoint", f"fan-out-{root[-12:]}")
     got_topic = spark.read.parquet(f"{root}/topic").select(
         F.lit("topic").alias("target"), "seq", F.col("value").cast("string").alias("value"))
     got_console = spark.read.parquet(f"{root}/console").select(
