@@ -31,7 +31,8 @@ def _is_millis(ts: Column) -> Column:
 def timestamp_units(readings: DataFrame) -> DataFrame:
     """``(seq, id, timestamp, unit, seconds)`` with ``unit`` ``s`` or ``ms``."""
     unit = F.when(_is_millis(F.col("timestamp")), F.lit("ms")).otherwise(F.lit("s"))
-    return readings.select("seq", "id", "timestamp", unit.alias("unit"), seconds(F.col("timestamp")).alias("seconds"))
+    return readings.select("seq", "id", "timestamp", unit.alias("unit"),
+                           seconds(F.col("timestamp")).alias("seconds"))
 
 
 def late_readings(readings: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:

@@ -85,7 +85,8 @@ def readings_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         topic.write_message_files(messages, f"{root}/epoch={epoch}", mode="overwrite")
         files.console_sample(batch, CONSOLE_CAP)
 
-    run_available(rendered.writeStream.foreachBatch(publish), f"{root}/_checkpoint", f"readings-to-topic-{root[-12:]}")
+    run_available(rendered.writeStream.foreachBatch(publish), f"{root}/_checkpoint",
+                  f"readings-to-topic-{root[-12:]}")
     return spark.read.parquet(root).select("seq", "topic", F.col("value").cast("string").alias("value"))
 
 
@@ -174,7 +175,8 @@ SELECT seq, 'reading_lines-' || CAST(seq AS VARCHAR) AS doc_id, id AS sensor_id,
        {java_double_sql("temperature")} AS temperature, CAST("timestamp" AS VARCHAR) AS "timestamp"
 FROM readings"""
 
-READINGS_TO_TOPIC_JOB_SQL = f"WITH {READINGS_CTE} SELECT seq, 'kafka2sink' AS topic, {_TEXT} AS value FROM readings"
+READINGS_TO_TOPIC_JOB_SQL = (f"WITH {READINGS_CTE} SELECT seq, 'kafka2sink' AS topic, {_TEXT} AS value "
+                             "FROM readings")
 
 TOPIC_SINK_ENCODE_SQL = (f"WITH {READINGS_CTE} SELECT CAST(NULL AS BLOB) AS key, encode({_TEXT}) AS value, "
                          "'kafka2sink' AS topic FROM readings")
