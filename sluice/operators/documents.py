@@ -286,9 +286,31 @@ def count_by_type(store: DataFrame) -> DataFrame:
     return store.groupBy("doc_index", "doc_type").agg(F.count(F.lit(1)).alias("count"))
 
 
+def initial_state(snapshot: DataFrame) -> DataFrame:
+    """A stored snapshot as a state to apply logs to: no tombstones, nothing applied yet."""
+    return prepare_snapshot(snapshot).withColumn("last_seq", F.lit(None).cast("long"))
+
+
 def bulk_summary(report: DataFrame) -> DataFrame:
     """Exactly one row: totals of a per-action report and whether any failed."""
     return report.agg(F.count(F.lit(1)).alias("actions"),
                       F.count(F.when(F.col("status") == F.lit("failed"), 1)).alias("failures"),
                       F.count(F.when(F.col("status") == F.lit("not_found"), 1)).alias("not_found")
                       ).withColumn("has_failures", F.col("failures") > F.lit(0))
+
+
+def apply_to_state(previous: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of requests to a stored state that records ``last_seq``.
+
+    The state holds live documents and tombstones.  Requests at or below a
+    document's ``last_seq`` were applied before and are skipped, so a
+    replayed micro-batch changes nothing.  Returns the new state and the
+    per-action outcomes.
+    """
+    applied_before = previous.select(*KEY, F.col("last_seq").alias("_applied"))
+    fresh = (batch.join(applied_before, KEY, "left")
+             .filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).drop("_applied"))
+    result = apply_requests(previous, fresh)
+    state = (result.state.join(applied_before, KEY, "left")
+             .select(*STORE_COLUMNS, "deleted", F.coalesce("last_seq", "_applied").alias("last_seq")))
+    return state, result.actions

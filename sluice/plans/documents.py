@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import documents as docs
+from sluice.session import new_path
+from sluice.sinks import tables
 from sluice.sources.tables import read_table
 
 COUNT_INDEX = "people"
@@ -35,9 +37,28 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session(spark, tables_dir).store.select(*docs.STORE_COLUMNS)
 
 
+def write_session(spark: SparkSession, snapshot_rows: DataFrame, log: DataFrame, name: str) -> DataFrame:
+    """Apply a request log to a snapshot, writing the store as table versions.
+
+    The snapshot becomes version 0 of a store table and the result is
+    written as version 1, with tombstones and the last applied ``seq`` per
+    document, so applying the same log again adds nothing.  The per-action
+    report is written next to it.  Returns the live documents of the new
+    version.
+    """
+    root = new_path(spark, name)
+    tables.write_version(docs.initial_state(snapshot_rows), f"{root}/store")
+    state, actions = docs.apply_to_state(tables.read_current(spark, f"{root}/store"),
+                                         log.select("seq", "op", *docs.KEY, "source"))
+    tables.write_version(state, f"{root}/store")
+    actions.write.mode("errorifexists").parquet(f"{root}/actions")
+    current = tables.read_current(spark, f"{root}/store")
+    return current.filter(~F.col("deleted")).select(*docs.STORE_COLUMNS)
+
+
 def document_request_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The document store after applying the whole request log."""
-    return store(spark, tables_dir)
+    """Apply the whole request log and deliver the resulting document store (a new table version)."""
+    return write_session(spark, snapshot(spark, tables_dir), requests(spark, tables_dir), "document-store")
 
 
 def doc_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,9 +77,9 @@ def doc_bulk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def doc_bulk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store after the requests sent as one bulk (form ``bulk``) only."""
+    """The store after the requests sent as one bulk (form ``bulk``) only, as a new table version."""
     bulk = requests(spark, tables_dir).filter(F.col("form") == F.lit("bulk"))
-    return docs.apply_requests(snapshot(spark, tables_dir), bulk).store.select(*docs.STORE_COLUMNS)
+    return write_session(spark, snapshot(spark, tables_dir), bulk, "bulk-store")
 
 
 def _index_form(spark: SparkSession, tables_dir: str, form: str) -> DataFrame:

@@ -122,23 +122,6 @@ def socket_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- documents
 
-def apply_request_batch(previous: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply one micro-batch of requests to a stored state that records ``last_seq``.
-
-    The state holds live documents and tombstones.  Requests at or below a
-    document's ``last_seq`` were applied before and are skipped, so a
-    replayed micro-batch changes nothing.  Returns the new state and the
-    per-action outcomes.
-    """
-    applied_before = previous.select(*docs.KEY, F.col("last_seq").alias("_applied"))
-    fresh = (batch.join(applied_before, docs.KEY, "left")
-             .filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).drop("_applied"))
-    result = docs.apply_requests(previous, fresh)
-    state = (result.state.join(applied_before, docs.KEY, "left")
-             .select(*docs.STORE_COLUMNS, "deleted", F.coalesce("last_seq", "_applied").alias("last_seq")))
-    return state, result.actions
-
-
 def doc_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document store fed by a stream of write requests, a new version per micro-batch."""
     docs.allow_duplicate_fields(spark)
@@ -152,7 +135,7 @@ def doc_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         version = epoch_version(epoch)
         if version in tables.committed_versions(spark, store_root):
             return
-        store, actions = apply_request_batch(previous_version(spark, store_root, version), batch)
+        store, actions = docs.apply_to_state(previous_version(spark, store_root, version), batch)
         actions.write.mode("overwrite").parquet(f"{root}/actions/epoch={epoch}")
         apply_epoch(spark, store_root, epoch, lambda _current: store)
 

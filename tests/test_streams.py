@@ -59,12 +59,10 @@ def test_document_stream_equals_session(spark, sf_small):
 def test_replayed_request_batch_changes_nothing(spark, sf_small):
     snapshot = documents.snapshot(spark, sf_small)
     reqs = documents.requests(spark, sf_small).drop("form")
-    from pyspark.sql import functions as F
-    from sluice.operators.documents import prepare_snapshot
-    start = prepare_snapshot(snapshot).withColumn("last_seq", F.lit(None).cast("long"))
-    once, _ = streams.apply_request_batch(start, reqs)
+    from sluice.operators.documents import apply_to_state, initial_state
+    once, _ = apply_to_state(initial_state(snapshot), reqs)
     once = once.checkpoint()
-    twice, actions = streams.apply_request_batch(once, reqs)
+    twice, actions = apply_to_state(once, reqs)
     assert _rows(twice.select("doc_index", "doc_type", "doc_id", "version", "deleted")) == _rows(
         once.select("doc_index", "doc_type", "doc_id", "version", "deleted"))
     assert actions.count() == 0
