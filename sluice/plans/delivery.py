@@ -33,9 +33,22 @@ def upsert_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_sql_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest-temperature table after upserting every sensor's last reading."""
-    latest = sql.latest_values(accepted_readings(spark, tables_dir))
-    return sql.merge_latest(temperatures(spark, tables_dir), latest)
+    """The latest-temperature table after upserting every sensor's last reading.
+
+    The merged table is written as a new version of the target (one
+    transaction: readers see the old or the new version) and the per-reading
+    update counts are reported next to it.  Merging again leaves the same
+    rows.  With a JDBC target, :func:`sluice.sinks.sql.jdbc_upsert` applies
+    the same one-row-per-sensor source in one transaction.
+    """
+    root = new_path(spark, "temperatures-sql")
+    target = temperatures(spark, tables_dir)
+    tables.write_version(target, f"{root}/table")
+    readings = accepted_readings(spark, tables_dir)
+    sql.upsert_audit(readings, target).write.mode("errorifexists").parquet(f"{root}/audit")
+    merged = sql.merge_latest(tables.read_current(spark, f"{root}/table"), sql.latest_values(readings))
+    tables.write_version(merged, f"{root}/table")
+    return tables.read_current(spark, f"{root}/table")
 
 
 def latest_temperature_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +61,19 @@ def latest_temperature_table_merge(spark: SparkSession, tables_dir: str) -> Data
 
 
 def readings_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The temperature-text to sensor-id hash after every reading's write."""
-    return keyvalue.hash_fields(accepted_readings(spark, tables_dir))
+    """The temperature-text to sensor-id hash after every reading's write.
+
+    The readings reduce to one value per field before anything is written,
+    so replaying the input writes the same hash.  The hash is kept as a
+    table of ``(hash, field, value)`` (a key-value store takes the same rows
+    through :func:`sluice.sinks.keyvalue.write_hash`); a capped sample of the
+    readings is printed.
+    """
+    readings = accepted_readings(spark, tables_dir)
+    files.console_sample(rd.render_records(readings), CONSOLE_CAP)
+    root = new_path(spark, "hash")
+    tables.write_version(keyvalue.hash_fields(readings), root)
+    return tables.read_current(spark, root)
 
 
 def readings_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
