@@ -16,4 +16,4 @@ from pyspark.sql import functions as F
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines received from ``host:port``: one ``value`` per line."""
     raw = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
-    return raw.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return raw.select(F.regexp_replace("value", "\r\\z", "").alias("value"))

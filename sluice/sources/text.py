@@ -27,7 +27,7 @@ def _quote(text: str) -> str:
 
 def _lines(df: DataFrame, folder: str) -> DataFrame:
     return df.select(_relative_path(folder).alias("file_path"),
-                     F.regexp_replace("value", "\r$", "").alias("value"))
+                     F.regexp_replace("value", "\r\\z", "").alias("value"))
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
