@@ -36,16 +36,14 @@ def readings_sql_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-temperature table after upserting every sensor's last reading.
 
     The merged table is written as a new version of the target (one
-    transaction: readers see the old or the new version) and the per-reading
-    update counts are reported next to it.  Merging again leaves the same
+    transaction: readers see the old or the new version); the per-reading
+    update counts are :func:`upsert_audit`.  Merging again leaves the same
     rows.  With a JDBC target, :func:`sluice.sinks.sql.jdbc_upsert` applies
     the same one-row-per-sensor source in one transaction.
     """
     root = new_path(spark, "temperatures-sql")
-    target = temperatures(spark, tables_dir)
-    tables.write_version(target, f"{root}/table")
+    tables.write_version(temperatures(spark, tables_dir), f"{root}/table")
     readings = accepted_readings(spark, tables_dir)
-    sql.upsert_audit(readings, target).write.mode("errorifexists").parquet(f"{root}/audit")
     merged = sql.merge_latest(tables.read_current(spark, f"{root}/table"), sql.latest_values(readings))
     tables.write_version(merged, f"{root}/table")
     return tables.read_current(spark, f"{root}/table")
