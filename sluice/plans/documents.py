@@ -38,20 +38,18 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_session(spark: SparkSession, snapshot_rows: DataFrame, log: DataFrame, name: str) -> DataFrame:
-    """Apply a request log to a snapshot, writing the store as table versions.
+    """Apply a request log to a snapshot and write the store as a new table version.
 
-    The snapshot becomes version 0 of a store table and the result is
-    written as version 1, with tombstones and the last applied ``seq`` per
-    document, so applying the same log again adds nothing.  The per-action
-    report is written next to it.  Returns the live documents of the new
-    version.
+    The version holds the live documents, tombstones of deleted ones and the
+    last applied ``seq`` per document, so applying the same log to it again
+    (:func:`sluice.operators.documents.apply_to_state`) adds nothing.  The
+    per-action report is written next to it.  Returns the live documents of
+    the new version.
     """
     root = new_path(spark, name)
-    tables.write_version(docs.initial_state(snapshot_rows), f"{root}/store")
-    state, actions = docs.apply_to_state(tables.read_current(spark, f"{root}/store"),
-                                         log.select("seq", "op", *docs.KEY, "source"))
-    tables.write_version(state, f"{root}/store")
-    actions.write.mode("errorifexists").parquet(f"{root}/actions")
+    applied = docs.apply_requests(snapshot_rows, log.select("seq", "op", *docs.KEY, "source"))
+    tables.write_version(applied.state.select(*docs.STORE_COLUMNS, "deleted", "last_seq"), f"{root}/store")
+    applied.actions.write.mode("errorifexists").parquet(f"{root}/actions")
     current = tables.read_current(spark, f"{root}/store")
     return current.filter(~F.col("deleted")).select(*docs.STORE_COLUMNS)
 
