@@ -12,6 +12,7 @@ ones - the ordered sources of :mod:`sluice.sources.ordered` guarantee it.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Context, Decimal
 
@@ -107,3 +108,36 @@ def running_count_state(tokens: DataFrame, key: str = "word",
 
     return tokens.groupBy(key).applyInPandasWithState(
         count, out_schema, "seen BIGINT", "append", GroupStateTimeout.NoTimeout)
+
+
+def keyed_fold_state(df: DataFrame, key: str, order_col: str, fold, out_schema: str,
+                     out_col: str = "value") -> DataFrame:
+    """Streaming form of :func:`sluice.operators.keyed.keyed_fold`.
+
+    The accumulator is any picklable Python value, kept per key as bytes in
+    the state store.  A key's rows of one micro-batch are folded in order
+    after the accumulator left by earlier micro-batches.  ``out_schema``
+    names the input columns plus ``out_col``.
+    """
+    columns = df.columns
+
+    def run(key_values, frames, state: GroupState):
+        rows = _gather(frames, order_col)
+        acc = pickle.loads(state.get[0]) if state.exists else None
+        first = not state.exists
+        out = []
+        for record in rows[columns].to_dict("records"):
+            acc = fold(None, record) if first else fold(acc, record)
+            first = False
+            out.append(acc)
+        state.update((pickle.dumps(acc),))
+        nan_flags = [isinstance(v, float) and v != v for v in out]
+        yield rows[columns].assign(**{out_col: out, "_nan": nan_flags})
+
+    folded = df.groupBy(key).applyInPandasWithState(
+        run, f"{out_schema}, _nan BOOLEAN", "acc BINARY", "append", GroupStateTimeout.NoTimeout)
+    # Arrow turns NaN from pandas into null, so NaN results travel as a flag.
+    if folded.schema[out_col].dataType.typeName() == "double":
+        nan = F.lit(float("nan")).cast("double")
+        folded = folded.withColumn(out_col, F.when(F.col("_nan"), nan).otherwise(F.col(out_col)))
+    return folded.drop("_nan")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 
+from sluice.operators.readings import parse_readings
 from sluice.plans import documents, readings, streams, words
 from sluice.session import new_path
 from sluice.sources.ordered import ordered_stream
@@ -66,3 +67,38 @@ def test_replayed_request_batch_changes_nothing(spark, sf_small):
     assert _rows(twice.select("doc_index", "doc_type", "doc_id", "version", "deleted")) == _rows(
         once.select("doc_index", "doc_type", "doc_id", "version", "deleted"))
     assert actions.count() == 0
+
+
+def test_keyed_fold_stream_equals_batch(spark, sf_small):
+    from sluice.plans import user_functions
+    from sluice.streaming.state import keyed_fold_state
+    root = new_path(spark, "fold-stream")
+    path = f"{sf_small}/reading_lines.parquet"
+    for stop_at in (4000, None):
+        lines = ordered_stream(spark, path, "line_id", step=1500, stop_at=stop_at).select("line_id", "value")
+        readings = parse_readings(lines).select("seq", "id", "temperature")
+        folded = keyed_fold_state(readings, "id", "seq", user_functions.smoothing,
+                                  "seq BIGINT, id STRING, temperature DOUBLE, value DOUBLE")
+        run_until_caught_up(folded.writeStream.format("parquet").option("path", f"{root}/out"),
+                            f"{root}/ck", "fold-check")
+    got = {r.seq: r.value for r in spark.read.parquet(f"{root}/out").collect()}
+    want = {r.seq: r.value for r in user_functions.udf_keyed_reduce(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    assert all((math.isnan(want[k]) and math.isnan(got[k])) or got[k] == want[k] for k in want)
+
+
+def test_user_sink_on_a_stream(spark, sf_small):
+    import os
+
+    from sluice.sinks.foreach import FileRecordWriter, deliver_stream, local_path
+    folder = new_path(spark, "stream-sink")
+    lines = ordered_stream(spark, f"{sf_small}/level_steps.parquet", "step_id", step=2000)
+    query = deliver_stream(lines.select("step_id", "sensor_id"), FileRecordWriter(folder, ("step_id", "sensor_id")),
+                           f"{folder}-ck", "sink-check")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.schema("step_id BIGINT, sensor_id STRING").json(folder)
+    assert got.count() == spark.read.parquet(f"{sf_small}/level_steps.parquet").count()
+    assert os.path.isdir(local_path(folder))
