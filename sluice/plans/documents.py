@@ -136,3 +136,28 @@ def doc_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def doc_count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents of every index and type."""
     return docs.count_by_type(store(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DOC_DELETE_SQL = """SELECT DISTINCT doc_index, doc_type, doc_id, version, source FROM doc_snapshot s
+WHERE NOT EXISTS (SELECT 1 FROM doc_requests r WHERE r.op = 'delete' AND r.doc_index = s.doc_index
+                  AND r.doc_type = s.doc_type AND r.doc_id = s.doc_id)"""
+
+DOC_INDEX_STRUCT_SQL = """WITH valid AS (
+  SELECT * FROM doc_requests
+  WHERE op = 'index' AND form = 'bean' AND doc_index = 'people'
+    AND json_valid(source) AND json_type(source) = 'OBJECT'
+),
+per_doc AS (
+  SELECT doc_index, doc_type, doc_id, count(*) AS n, arg_max(source, seq) AS src FROM valid GROUP BY ALL
+),
+snap AS (SELECT DISTINCT doc_index, doc_type, doc_id, version FROM doc_snapshot)
+SELECT p.doc_index, p.doc_type, p.doc_id, CAST(coalesce(s.version, 0) + p.n AS BIGINT) AS version,
+       json_extract_string(p.src, '$.name') AS name,
+       CASE WHEN json_type(p.src, '$.age') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(p.src, '$.age') AS INTEGER)
+            WHEN json_type(p.src, '$.age') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(p.src, '$.age'), '[0-9]+')
+              THEN TRY_CAST(json_extract_string(p.src, '$.age') AS INTEGER) END AS age
+FROM per_doc p LEFT JOIN snap s USING (doc_index, doc_type, doc_id)"""

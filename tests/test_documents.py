@@ -187,3 +187,9 @@ def test_session_on_tables_with_copies_and_nulls(spark):
     got = {r.seq: (r.status, r.version) for r in plans.doc_bulk_report(spark, odd).join(
         plans.doc_versions(spark, odd), "seq").collect()}
     assert got == {a[0]: (a[3], a[4]) for a in actions}
+
+
+@pytest.mark.parametrize("name", ["doc_delete", "doc_index_struct"])
+def test_matches_reference_sql(spark, sf_small, name):
+    from tests.conftest import assert_same_rows, duck
+    assert_same_rows(getattr(plans, name)(spark, sf_small), duck(sf_small), getattr(plans, f"{name.upper()}_SQL"))
