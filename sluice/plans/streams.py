@@ -19,6 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from sluice.operators import documents as docs
 from sluice.operators import readings as rd
 from sluice.operators import words
+from sluice.plans import readings as readings_plans
+from sluice.plans import words as words_plans
 from sluice.session import new_path
 from sluice.sinks import files, tables
 from sluice.sources.ordered import column_bounds, ordered_stream
@@ -156,3 +158,17 @@ def doc_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run_in_two_parts(spark, table_path(tables_dir, "doc_requests"), "seq", root, build)
     return tables.read_current(spark, store_root).filter(~F.col("deleted")).select(*docs.STORE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (equal to the batch forms)
+
+CUSTOM_SOURCE_READER_SQL = "SELECT step_id, sensor_id, tick_ms, step FROM level_steps"
+
+CUSTOM_SOURCE_LEVELS_SQL = ("SELECT step_id, sensor_id, tick_ms, 65 + coalesce(CAST(sum(CAST(step AS DECIMAL(38,18))) "
+                            "OVER (PARTITION BY sensor_id ORDER BY step_id) AS DOUBLE), 0) AS level FROM level_steps")
+
+ROLLING_REDUCE_STREAM_SQL = readings_plans.ROLLING_REDUCE_SQL
+
+RUNNING_WORD_TOTALS_STREAM_SQL = words_plans.WORD_COUNT_SQL
+
+SOCKET_RUNNING_WORD_COUNT_SQL = words_plans.RUNNING_WORD_COUNT_SQL
