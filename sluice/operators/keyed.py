@@ -15,8 +15,9 @@ running operators here are exact two-level scans instead:
 
 The join in step 4 and the inner window share the ``(key, block)`` hash
 partitioning, so the big input is shuffled once; the totals of step 2 read
-only the key and order columns and are combined map-side.  A block holds at most ``B``
-ordering values, which bounds the largest task whatever the key skew.
+only the key and order columns and are combined map-side.  A block holds at
+most ``B`` ordering values, which bounds the largest task whatever the key
+skew.
 """
 
 from __future__ import annotations
