@@ -133,3 +133,32 @@ def test_user_sink_closes_on_error(spark):
     with pytest.raises(Exception, match="made-up write failure"):
         foreach.deliver(rows, lambda: FailingWriter(folder, ("seq",)))
     assert os.path.exists(os.path.join(foreach.local_path(folder), "closed"))
+
+
+def test_merge_statements_match_set_based_merge(spark):
+    import duckdb
+    # Made-up target rows: a sensor stored twice, a null temperature, an untouched sensor.
+    target_rows = [("s1", 1.0), ("s1", 2.0), ("s2", None), ("s9", 9.0)]
+    latest_rows = [("s1", 11.0), ("s3", 4.0), ("s2", 7.5)]
+    con = duckdb.connect()
+    con.execute('CREATE TABLE temperatures ("sensor" VARCHAR, "temp" DOUBLE)')
+    con.execute('CREATE TABLE staging ("sensor" VARCHAR, "temp" DOUBLE)')
+    con.executemany("INSERT INTO temperatures VALUES (?, ?)", target_rows)
+    con.executemany("INSERT INTO staging VALUES (?, ?)", latest_rows)
+    for statement in sql.merge_statements("temperatures", "staging"):
+        con.execute(statement)
+    merged_in_db = sorted(con.execute("SELECT * FROM temperatures").fetchall(), key=str)
+    target = spark.createDataFrame(target_rows, "sensor string, temp double")
+    latest = spark.createDataFrame(latest_rows, "id string, temperature double")
+    merged = sorted((tuple(r) for r in sql.merge_latest(target, latest).collect()), key=str)
+    assert merged_in_db == merged
+
+
+def test_key_by_name_or_position(spark):
+    from sluice.operators import keyed
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "seq long, id string")
+    assert keyed.resolve_key(df, 1) == "id" and keyed.resolve_key(df, "seq") == "seq"
+    with pytest.raises(ValueError):
+        keyed.resolve_key(df, "missing")
+    counts = keyed.running_count(keyed.key_by(df, 1), ["key"], ["seq"], "n")
+    assert {r.seq: r.n for r in counts.collect()} == {1: 1, 2: 1, 3: 2}
