@@ -73,6 +73,9 @@ class OrderedTableReader(DataSourceStreamReader):
         return {"pos": self.low - 1}
 
     def latestOffset(self) -> dict:
+        # Rate limit: each call plans one more step after the last planned
+        # (or committed) position; the query replans a pending batch through
+        # partitions() after a restart, which moves that position forward.
         end = self.high if self.stop_at is None else min(self.high, self.stop_at)
         start = self.planned if self.planned is not None else self.low - 1
         self.planned = max(start, min(end, start + self.step))
@@ -97,7 +100,10 @@ class OrderedTableReader(DataSourceStreamReader):
         yield from table.to_batches()
 
     def commit(self, end: dict) -> None:
-        return None
+        # Never plan below what the query has committed.
+        committed = int(end["pos"])
+        if self.planned is None or self.planned < committed:
+            self.planned = committed
 
 
 class OrderedTableSource(DataSource):
