@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 from sluice.operators.readings import parse_readings
 from sluice.plans import documents, readings, streams, words
@@ -102,3 +103,29 @@ def test_user_sink_on_a_stream(spark, sf_small):
     got = spark.read.schema("step_id BIGINT, sensor_id STRING").json(folder)
     assert got.count() == spark.read.parquet(f"{sf_small}/level_steps.parquet").count()
     assert os.path.isdir(local_path(folder))
+
+
+def test_ordered_source_cuts_batches_and_resumes_at_the_stop(spark, sf_small):
+    root = new_path(spark, "offsets")
+    path = f"{sf_small}/level_steps.parquet"
+    ranges = []
+    for stop_at in (2500, None):
+        stream = ordered_stream(spark, path, "step_id", step=1000, stop_at=stop_at)
+        query = run_until_caught_up(stream.writeStream.format("parquet").option("path", f"{root}/out"),
+                                    f"{root}/ck", "offsets-check")
+        for progress in query.recentProgress:
+            source = progress["sources"][0]
+            ranges.append((_pos(source["startOffset"]), _pos(source["endOffset"])))
+    ends = [end for _, end in ranges]
+    assert 2500 in ends and ends == sorted(ends)
+    assert all(end - (start if start is not None else 0) <= 1000 for start, end in ranges)
+    assert spark.read.parquet(f"{root}/out").count() == spark.read.parquet(path).count()
+
+
+def _pos(offset):
+    if isinstance(offset, dict):
+        return offset["pos"]
+    if isinstance(offset, str):
+        found = re.search(r"-?[0-9]+", offset)
+        return int(found.group()) if found else None
+    return None
