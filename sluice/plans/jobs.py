@@ -53,8 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rejects", default=None,
                         help="new folder for the reading lines that do not parse, with their line_id")
     args = parser.parse_args(argv)
-    spark = build_session(args.master or "local[*]", app_name=args.job) if args.master else \
-        SparkSession.builder.appName(args.job).getOrCreate()
+    if args.master:
+        spark = build_session(args.master, app_name=args.job)
+    else:
+        spark = SparkSession.builder.appName(args.job).getOrCreate()
     result = JOBS[args.job](spark, args.tables)
     result.write.mode("errorifexists").format(args.format).save(args.output)
     if args.rejects:
