@@ -87,3 +87,24 @@ def test_document_samples(spark):
     after_four = docs.apply_requests(empty, log.filter("seq <= 4")).store
     assert search.total_hits(search.search_match(after_four, reqs), reqs).collect()[0].hits == 1
     assert json.loads(after_four.filter("doc_id = '53'").collect()[0].source) == {"name": "zs", "age": 28}
+
+
+def test_edge_cases(spark):
+    from sluice.sinks import search_index
+    twice = lines(spark, ["s, 1, 2.0", "s, 1, 2.0"])
+    readings = rd.parse_readings(twice)
+    docs_out = search_index.reading_documents(readings, F.concat(F.lit("reading_lines-"), F.col("seq").cast("string")))
+    assert sorted(r.doc_id for r in docs_out.collect()) == ["reading_lines-1", "reading_lines-2"]
+    tagged = routing.split_tags(readings)
+    merged = routing.union_streams(routing.select_tag(tagged, "high"), routing.select_tag(tagged, "low"))
+    assert merged.count() == 2
+    # Made-up corpus: twelve documents with the same single-word note score equally.
+    store = spark.createDataFrame([("p", "s", f"{i}", 1, '{"note": "same"}') for i in range(12)],
+                                  "doc_index string, doc_type string, doc_id string, version long, source string")
+    reqs = spark.createDataFrame([(7, "p", "s", "note", "SAME!", 10)],
+                                 "request_id long, doc_index string, doc_type string, field string, "
+                                 "query_text string, size int")
+    matches = search.search_match(store, reqs)
+    page = [r.doc_id for r in search.top_k(matches).orderBy("rank").collect()]
+    assert page == sorted(f"{i}" for i in range(12))[:10]
+    assert search.total_hits(matches, reqs).collect()[0].hits == 12
