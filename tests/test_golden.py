@@ -108,3 +108,12 @@ def test_edge_cases(spark):
     page = [r.doc_id for r in search.top_k(matches).orderBy("rank").collect()]
     assert page == sorted(f"{i}" for i in range(12))[:10]
     assert search.total_hits(matches, reqs).collect()[0].hits == 12
+
+
+def test_last_arrival_wins_whatever_its_timestamp(spark):
+    readings = spark.createDataFrame([(1, "s", 100, 1.0), (2, "s", 50, 2.0)],
+                                     "seq long, id string, timestamp long, temperature double")
+    target = spark.createDataFrame([("s", 0.5)], "sensor string, temp double")
+    assert [r.temp for r in sql.merge_latest(target, sql.latest_values(readings)).collect()] == [2.0]
+    latest = rd.latest_reading_per_sensor(readings).collect()[0]
+    assert (latest.seq, latest.timestamp, latest.temperature) == (2, 50, 2.0)
