@@ -7,10 +7,10 @@
 3. A maximum-likelihood estimate from both sketches drops hopeless pairs.
 4. The rest is confirmed on the full sets; links join into components.
 
-Candidates come in two rounds.  First every member of a bucket meets a few
-random centres of that bucket; this joins large groups of copies at linear cost.
-Then members still in different components meet all others of their bucket, so
-no candidate link between components is left untested.
+Candidates come in rounds.  First every member of a bucket meets one random
+centre of that bucket; this joins large groups of copies at linear cost.  Members
+still in different components then meet more centres, and in the last round all
+others of their bucket, so no candidate link between components is left untested.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 SPACING = 1.001
 RATE = 20.0
 LARGEST_REGISTER = 2**16 - 1
-CENTRES = 6
+FURTHER_CENTRES = 6
 # An estimate has a standard deviation of at most 0.04; pairs this far below the threshold cannot be links.
 ESTIMATE_MARGIN = 0.2
 MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (REGISTERS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -129,11 +129,33 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
             .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * SIMILARITY_PERCENT).select("a", "b"))
 
 
-def _bucket_pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Distinct pairs of a member and a centre of one bucket that are in different components."""
-    return (members.select("key", F.col("id").alias("m"), F.col("component").alias("cm"))
-            .join(centres.select("key", F.col("id").alias("c"), F.col("component").alias("cc")), "key")
-            .where("cm != cc").select(F.least("m", "c").alias("a"), F.greatest("m", "c").alias("b")).distinct())
+def _open_buckets(buckets: DataFrame) -> DataFrame:
+    """The buckets that still hold members of different components."""
+    mixed = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return buckets.join(mixed, "key", "left_semi")
+
+
+def _with_common_part(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Set ``common``: how many shingles of a member any other member of these buckets has.
+
+    A link shares 3/4 of either set, so members with a smaller common part have none left.
+    """
+    present = sets.join(buckets.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    own = (present.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    return (buckets.drop("common").join(own, "id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+            .drop("own").where(f"100 * common >= {SIMILARITY_PERCENT} * n_shingles"))
+
+
+def _bucket_pairs(buckets: DataFrame, centre_round: int) -> DataFrame:
+    """Distinct pairs of a member and a centre of one bucket that are in different components and may be linked."""
+    columns = ["id", "component", "common", "n_shingles"]
+    members = buckets.select("key", *(F.col(c).alias(f"m_{c}") for c in columns))
+    centres = buckets.where(F.col("round") == centre_round).select("key", *(F.col(c).alias(f"c_{c}") for c in columns))
+    enough = (F.least("m_common", "c_common") * (100 + SIMILARITY_PERCENT)
+              >= (F.col("m_n_shingles") + F.col("c_n_shingles")) * SIMILARITY_PERCENT)
+    return (members.join(centres, "key").where("m_component != c_component").where(enough)
+            .select(F.least("m_id", "c_id").alias("a"), F.greatest("m_id", "c_id").alias("b")).distinct())
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -156,25 +178,28 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("registers").alias("registers")))
 
     width = 2 * BAND_REGISTERS
-    bands = classes.select("id", F.explode(F.array(*(
+    bands = classes.select("id", "n_shingles", F.explode(F.array(*(
         F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(BANDS)))).alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    draw = F.pmod(F.xxhash64("key", "id"), F.lit(1 << 30)) / F.lit(1 << 30)
-    buckets = materialize(bands.join(shared, "key").select("key", "id", (draw * F.col("members") < CENTRES).alias("centre")))
+    shared = (bands.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("key", "id"), "id")).alias("drawn"))
+              .where("members > 1"))
+    # The round in which a member is a centre: one member first, then a few, then the rest.
+    draw = F.pmod(F.xxhash64("id", "key"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("members")
+    buckets = materialize(bands.join(shared, "key").select(
+        "key", "id", "n_shingles", F.col("n_shingles").alias("common"),
+        F.when(F.col("id") == F.col("drawn.id"), 0).when(draw < FURTHER_CENTRES, 1).otherwise(2).alias("round")))
     sets = docs.select(F.col("doc_id").alias("id"), "text").join(buckets.select("id").distinct(), "id", "left_semi")
     set_path = new_path(spark, "shingles")
     sets.mapInArrow(_set_batches, "id long, shingles array<long>").write.parquet(set_path)
     sets = spark.read.parquet(set_path)
 
-    alone = buckets.withColumn("component", F.col("id"))
-    links = _confirmed(_bucket_pairs(alone, alone.where("centre")), classes, sets)
-    first = materialize(connected_components(links))
-    joined = buckets.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = joined.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_buckets = materialize(joined.join(mixed, "key", "left_semi"))
-    late = _confirmed(_bucket_pairs(open_buckets, open_buckets.where("not centre")), classes, sets)
-    members = first.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    components = connected_components(members.union(late))
+    components = spark.createDataFrame([], "id long, component long")
+    for centre_round in range(3):
+        buckets = _open_buckets(buckets.drop("component").join(components, "id", "left").withColumn(
+            "component", F.coalesce("component", "id")))
+        buckets = materialize(buckets if centre_round == 0 else _with_common_part(buckets, sets))
+        links = _confirmed(_bucket_pairs(buckets, centre_round), classes, sets)
+        joined = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components = materialize(connected_components(joined.union(links)))
 
     labelled = classes.join(components, "id", "left").select(*copies, F.coalesce("component", "id").alias("component_id"))
     return (sketches.drop("registers").join(labelled, copies, "left")
