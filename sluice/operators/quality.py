@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.text import strip_controls
 from sluice.operators.keyed import DEFAULT_BLOCK, blocked_scan
 
 # Epoch values above this are taken as milliseconds (1e11 s is in the year 5138).
@@ -63,7 +64,7 @@ def retried_lines(lines: DataFrame, within: int = 100, block_size: int = DEFAULT
     ``(line_id, value, previous_line_id)``: the retry and the arrival of the
     line it repeats.  Empty and all-blank lines are not reported.
     """
-    staged = lines.select("line_id", "value").filter(F.trim(F.col("value")) != F.lit(""))
+    staged = lines.select("line_id", "value").filter(strip_controls(F.col("value")) != F.lit(""))
 
     def prefix(earlier, _upto):
         return [F.max("_blast").over(earlier).alias("_last_before_block")]

@@ -89,15 +89,14 @@ def parse_readings_strict(lines: DataFrame, seq_col: str = "line_id",
                           value_col: str = "value") -> DataFrame:
     """Like :func:`parse_readings`, but any malformed line fails the job.
 
-    The check is a filter that raises, evaluated for every line; it reads the
-    raw value, so column pruning downstream cannot remove it.  The error
-    names the offending ``line_id`` and the rule it breaks.
+    All lines are checked before anything is returned, so that no reading gets
+    out, not even under a row limit.  The error names the first malformed
+    ``line_id`` and the rule it breaks.
     """
-    parsed = with_parse(lines.select(F.col(seq_col).alias("seq"), F.col(value_col).alias("_v")), "_v")
-    check = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed reading line, line_id="), F.col("seq").cast("string"),
-                               F.lit(", rule="), F.col("reason"))))
-    return parsed.filter(check).select(*READING_COLUMNS)
+    first = parse_rejects(lines, seq_col, value_col).orderBy("line_id").select("line_id", "reason").first()
+    if first is not None:
+        raise ValueError(f"malformed reading line, line_id={first.line_id}, rule={first.reason}")
+    return parse_readings(lines, seq_col, value_col)
 
 
 def hotter_than(temp: Column, threshold: float) -> Column:

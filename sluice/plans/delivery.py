@@ -16,11 +16,12 @@ from sluice.plans.readings import accepted_readings
 from sluice.plans.reference_sql import READINGS_CTE, java_double_sql, reading_text_sql
 from sluice.session import materialize, new_path
 from sluice.sinks import files, foreach, keyvalue, search_index, sql, tables, topic
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, stream_table
 from sluice.streaming.runner import run_available
 
 LABEL = "stream1:"
 CONSOLE_CAP = 20
+LINE_SCHEMA = "line_id BIGINT, file_path STRING, line_no INT, value STRING"
 
 
 def temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,11 +65,11 @@ def readings_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The readings reduce to one value per field before anything is written,
     so replaying the input writes the same hash.  The hash is kept as a
     table of ``(hash, field, value)`` (a key-value store takes the same rows
-    through :func:`sluice.sinks.keyvalue.write_hash`); a capped sample of the
-    readings is printed.
+    through :func:`sluice.sinks.keyvalue.write_hash`); all readings are printed
+    by the tasks that hold them.
     """
     readings = accepted_readings(spark, tables_dir)
-    files.console_sample(rd.render_records(readings), CONSOLE_CAP)
+    files.print_records(rd.render_records(readings), "value")
     root = new_path(spark, "hash")
     tables.write_version(keyvalue.hash_fields(readings), root)
     return tables.read_current(spark, root)
@@ -79,14 +80,14 @@ def readings_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The documents are computed once, written as bulk index requests (NDJSON
     action and source lines) for index ``sensor2``, type ``TestData``, and
-    a capped sample is printed; the documents themselves are returned.
+    the readings are printed; the documents themselves are returned.
     """
     readings = accepted_readings(spark, tables_dir)
     doc_id = F.concat(F.lit("reading_lines-"), F.col("seq").cast("string"))
     docs = materialize(search_index.reading_documents(readings, doc_id))
     search_index.bulk_lines(docs).write.mode("errorifexists").option("lineSep", "\n").text(
         new_path(spark, "index-bulk"))
-    files.console_sample(docs.select(F.col("doc_id").alias("value")), CONSOLE_CAP)
+    files.print_records(rd.render_records(readings), "value")
     return docs
 
 
@@ -95,17 +96,16 @@ def readings_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Reading lines are read as a checkpointed stream; each micro-batch's
     messages are kept once (a replayed micro-batch rewrites its own folder)
-    and a capped sample is printed.
+    and printed.
     """
     root = new_path(spark, "topic-kafka2sink")
-    lines = (spark.readStream.schema("line_id BIGINT, file_path STRING, line_no INT, value STRING")
-             .option("pathGlobFilter", "reading_lines.parquet").parquet(tables_dir))
+    lines = stream_table(spark, tables_dir, "reading_lines", LINE_SCHEMA)
     rendered = rd.render_records(rd.parse_readings(lines))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         messages = topic.encode_messages(batch, topic.DEFAULT_TOPIC, keep=("seq",))
         topic.write_message_files(messages, f"{root}/epoch={epoch}", mode="overwrite")
-        files.console_sample(batch, CONSOLE_CAP)
+        files.print_records(batch, "value")
 
     run_available(rendered.writeStream.foreachBatch(publish), f"{root}/_checkpoint",
                   f"readings-to-topic-{root[-12:]}")
@@ -145,9 +145,7 @@ def udf_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stream of rendered readings written to a topic and the console per micro-batch."""
     root = new_path(spark, "fan-out")
-    lines = (spark.readStream.schema("line_id BIGINT, file_path STRING, line_no INT, value STRING")
-             .option("pathGlobFilter", "reading_lines.parquet").option("maxFilesPerTrigger", 1)
-             .parquet(tables_dir))
+    lines = stream_table(spark, tables_dir, "reading_lines", LINE_SCHEMA, files_per_batch=1)
     rendered = rd.render_records(rd.parse_readings(lines))
 
     def to_topic(batch: DataFrame, epoch: int) -> None:
@@ -155,7 +153,7 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
         topic.write_message_files(msgs, f"{root}/topic/epoch={epoch}", mode="overwrite")
 
     def to_console(batch: DataFrame, epoch: int) -> None:
-        files.console_sample(batch, CONSOLE_CAP)
+        files.print_records(batch, "value")
         batch.select("seq", F.col("value").alias("line")).write.mode("overwrite").parquet(
             f"{root}/console/epoch={epoch}")
 

@@ -45,6 +45,6 @@ def retried_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 RETRIED_READINGS_SQL = f"""WITH scanned AS (
   SELECT line_id, value, max(line_id) OVER (PARTITION BY value ORDER BY line_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_line_id
-  FROM reading_lines WHERE trim(value) <> ''
+  FROM reading_lines WHERE regexp_matches(value, '[^\\x00-\\x20]')
 )
 SELECT line_id, value, previous_line_id FROM scanned WHERE line_id - previous_line_id <= {RETRY_WINDOW}"""

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import keyed, readings as rd, routing
 from sluice.plans.reference_sql import READINGS_CTE, ROLLED_CTE, parse_ctes, reading_text_sql
-from sluice.sinks.files import console_sample
+from sluice.sinks.files import print_records
 from sluice.sources.tables import read_table
 
 # Tag threshold of the routing job and alert threshold of the filter job.
 ROUTE_THRESHOLD = 30.0
 ALERT_THRESHOLD = 35.0
-ALERT_PRINT_CAP = 20
 
 
 def reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,9 +104,9 @@ ALERT_MAP_SQL = (f"WITH {READINGS_CTE} SELECT seq, CASE WHEN temperature > 35 AN
 
 
 def sensor_filter_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert messages for readings hotter than 35 degrees, each judged alone; a sample is printed."""
+    """Alert messages for readings hotter than 35 degrees, each judged alone; all are printed."""
     alerts = rd.alert_messages(accepted_readings(spark, tables_dir), ALERT_THRESHOLD)
-    console_sample(alerts, ALERT_PRINT_CAP, col="message")
+    print_records(alerts, "message")
     return alerts
 
 

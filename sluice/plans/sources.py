@@ -17,6 +17,7 @@ from sluice.session import new_path
 from sluice.sinks import files
 from sluice.sources import text
 from sluice.sources.collection import collection_source
+from sluice.sources.tables import stream_table
 from sluice.streaming.runner import run_available
 
 READING_FIELDS = "id STRING, timestamp BIGINT, temperature DOUBLE"
@@ -54,8 +55,7 @@ def sensor_source_prints(spark: SparkSession, tables_dir: str, readings: Sequenc
     job waits for both.  Returns ``(flow, seq, line)`` for every printed line.
     """
     root = new_path(spark, "two-flows")
-    lines = (spark.readStream.schema("line_id BIGINT, file_path STRING, line_no INT, value STRING")
-             .option("pathGlobFilter", "reading_lines.parquet").parquet(tables_dir))
+    lines = stream_table(spark, tables_dir, "reading_lines", "line_id BIGINT, file_path STRING, line_no INT, value STRING")
     printed2 = lines.select(F.col("line_id").alias("seq"), labelled("stream2:", F.col("value")).alias("line"))
 
     def print_batch(batch: DataFrame, epoch: int) -> None:

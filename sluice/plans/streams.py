@@ -63,14 +63,13 @@ def custom_source_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's running level from the custom source's stream of increments.
 
     Each micro-batch's levels are kept (a replayed micro-batch rewrites its
-    own folder) and a capped sample is printed.
+    own folder) and printed.
     """
     root = new_path(spark, "custom-levels")
 
     def keep_and_print(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/levels/epoch={epoch}")
-        files.console_sample(batch.select(F.concat_ws(",", *[F.col(c).cast("string") for c in batch.columns])
-                                          .alias("value")), PRINT_CAP)
+        files.print_records(batch.select(F.concat_ws(",", *batch.columns).alias("value")), "value")
 
     run_in_two_parts(spark, table_path(tables_dir, "level_steps"), "step_id", root,
                      lambda s: {"levels": running_level_state(s).writeStream.outputMode("append")

@@ -6,7 +6,9 @@ rerun with the same output location cannot silently replace results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.render import labelled
@@ -79,6 +81,15 @@ def print_through_one_writer(lines: DataFrame, path: str) -> None:
     write_lines(lines.select("line"), path, single_writer=True)
 
 
+def print_records(df: DataFrame, col: str) -> None:
+    """Print every value of ``col``, each in the task that holds it, to its executor's output."""
+    def show(rows: Iterator[Row]) -> None:
+        for row in rows:
+            print(row[0])
+
+    df.select(F.col(col).cast("string")).foreachPartition(show)
+
+
 DEFAULT_CAP = 20
 
 

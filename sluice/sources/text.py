@@ -1,8 +1,8 @@
 """Text files, one record per line, in batch and as a finite stream.
 
-Lines end at a line feed only; a carriage return right before it belongs to
-the terminator and is removed, while tabs, spaces and any other carriage
-return stay in the value.  ``file_path`` is the file's path below the
+Lines end at a line feed only.  The batch scan counts a carriage return right
+before it as part of the line's end; the stream leaves it in the value.  Tabs,
+spaces and any other carriage return stay in both.  ``file_path`` is the file's path below the
 scanned folder (with a leading ``/``), so a folder that mirrors a source
 layout reports the source paths.
 """
@@ -25,15 +25,14 @@ def _quote(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in text)
 
 
-def _lines(df: DataFrame, folder: str) -> DataFrame:
-    return df.select(_relative_path(folder).alias("file_path"),
-                     F.regexp_replace("value", "\r\\z", "").alias("value"))
+def _lines(df: DataFrame, folder: str, value: Column) -> DataFrame:
+    return df.select(_relative_path(folder).alias("file_path"), value.alias("value"))
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``: ``(file_path, value)``."""
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-    return _lines(raw.select("value", "_metadata"), folder)
+    return _lines(raw.select("value", "_metadata"), folder, F.regexp_replace("value", "\r\\z", ""))
 
 
 def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -45,4 +44,4 @@ def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
     """
     raw = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
            .option("recursiveFileLookup", "true").text(folder))
-    return _lines(raw.select("value", "_metadata"), folder)
+    return _lines(raw.select("value", "_metadata"), folder, F.col("value"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sluice.operators.quality import retried_lines
 from sluice.operators import quality
 from sluice.plans import quality as plans
 from sluice.plans.readings import accepted_readings, reading_lines
@@ -21,3 +22,8 @@ def test_small_blocks(spark, sf_small):
                      plans.LATE_READING_REPORT_SQL)
     assert_same_rows(quality.retried_lines(reading_lines(spark, sf_small), 100, block_size=50), con,
                      plans.RETRIED_READINGS_SQL)
+
+
+def test_blank_lines_are_not_retries(spark):
+    lines = spark.createDataFrame([(1, "\t "), (2, "\t "), (3, "a"), (4, "a")], "line_id long, value string")
+    assert [r.line_id for r in retried_lines(lines).collect()] == [4]

@@ -47,7 +47,7 @@ def test_parse_edge_cases(spark):
 def test_strict_parse_names_line(spark):
     rows = lines(spark, ["s, 1, 2.0", "broken", "s, 2, 3.0"])
     with pytest.raises(Exception, match="line_id=2"):
-        rd.parse_readings_strict(rows).select("id").collect()
+        rd.parse_readings_strict(rows).take(1)
     good = lines(spark, ["s, 1, 2.0", "t, 2, 3.0"])
     assert rd.parse_readings_strict(good).count() == 2
 

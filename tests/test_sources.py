@@ -18,6 +18,13 @@ def test_text_scan_line_rules(spark):
     assert rows == sorted([("/gw/day/a.txt", v) for v in ["one", "", "two\r", "\tthree  ", "mid\rdle"]])
 
 
+def test_text_stream_keeps_carriage_returns(spark):
+    folder = tempfile.mkdtemp(prefix="text-stream-")
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("one\r\ntwo\n")
+    assert sorted(r.value for r in sources.text_stream(spark, folder).collect()) == ["one\r", "two"]
+
+
 def test_text_stream_reads_each_file_once(spark):
     folder = tempfile.mkdtemp(prefix="text-stream-")
     for i in range(3):

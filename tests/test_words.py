@@ -24,6 +24,11 @@ def lines(spark, values):
     return spark.createDataFrame(list(enumerate(values, start=1)), "line_id long, value string")
 
 
+def test_spaces_before_a_final_carriage_return_split(spark):
+    rows = words.tokenize(lines(spark, ["a \r"])).collect()
+    assert sorted(r.word for r in rows) == ["\r", "a"]
+
+
 def test_tokenizer_rules(spark):
     df = lines(spark, ["a  b ", " a", "", " ", "x\ty\r", "The the"])
     got = {}
