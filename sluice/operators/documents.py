@@ -40,6 +40,7 @@ from sluice.session import materialize
 
 KEY = ["doc_index", "doc_type", "doc_id"]
 STORE_COLUMNS = [*KEY, "version", "source"]
+ACTION_COLUMNS = ["seq", "op", *KEY, "status", "failed", "message", "version"]
 _BLK = "_blk"
 _INDEX, _DELETE = 1, 2
 _UNBOUNDED = Window.unboundedPreceding
@@ -144,6 +145,34 @@ def _actions(snapshot: DataFrame, requests: DataFrame, block_size: int) -> DataF
                          version.cast("long").alias("version"))
 
 
+def request_outcomes(snapshot: DataFrame, requests: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per-action outcomes of a request log as in :func:`apply_requests`, without building the store."""
+    return _actions(prepare_snapshot(snapshot), requests, block_size).select(*ACTION_COLUMNS)
+
+
+def live_documents(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
+    """``KEY`` of the documents that exist after a request log.
+
+    Only a document's last valid whole write or delete decides; contents are not merged.
+    """
+    op = F.col("op")
+    exists = F.when(op == "delete", False).when((op == "index") & json_object(F.col("source")).isNotNull(), True)
+    last = (requests.select(*KEY, "seq", exists.alias("_exists")).filter("_exists is not null")
+            .groupBy(*KEY).agg(F.max_by("_exists", "seq").alias("_exists")))
+    stored = prepare_snapshot(snapshot).select(*KEY, (~F.col("deleted")).alias("_stored"))
+    return stored.join(last, KEY, "full").filter(F.coalesce("_exists", "_stored")).select(*KEY)
+
+
+def field_types(store: DataFrame) -> DataFrame:
+    """``(doc_index, doc_type, field, json_type, documents)``: the top-level fields of stored documents by JSON type."""
+    written = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = (F.when(written == "STRING", "string").when(written == "BOOLEAN", "boolean").when(written == "OBJECT", "object")
+                 .when(written == "ARRAY", "array").when(written == "VOID", "null").otherwise("number"))
+    fields = store.select("doc_index", "doc_type", F.explode(json_object(F.col("source"))).alias("field", "value"))
+    return (fields.groupBy("doc_index", "doc_type", "field", json_type.alias("json_type"))
+            .agg(F.count(F.lit(1)).alias("documents")))
+
+
 def merge_patches(base: DataFrame, patches: DataFrame) -> DataFrame:
     """Overlay patch fields on base objects, field by field.
 
@@ -196,9 +225,11 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
                     .otherwise(F.col("_last_reset.obj")).alias("_base")))
     after_reset = F.col("_final_reset_seq").isNull() | (F.col("seq") > F.col("_final_reset_seq"))
     patches = acts.filter((F.col("op") == F.lit("update")) & ~F.col("failed") & after_reset)
-    merged = merge_patches(live.select(*KEY, "_base"), patches.select(*KEY, "seq", "_obj"))
-    touched = (live.join(merged, KEY)
-               .select(*KEY, "version", object_text(F.col("_merged")).alias("source"), "last_seq"))
+    # Only patched documents are taken apart; the others keep their last whole object.
+    patched = live.select(*KEY, "_base").join(patches.select(*KEY), KEY, "left_semi")
+    merged = merge_patches(patched, patches.select(*KEY, "seq", "_obj"))
+    touched = (live.join(merged, KEY, "left")
+               .select(*KEY, "version", object_text(F.coalesce("_merged", "_base")).alias("source"), "last_seq"))
     untouched = (snap.join(per_doc.select(*KEY), KEY, "left_anti")
                  .select(*KEY, "version", "source", F.lit(None).cast("long").alias("last_seq"), "deleted"))
     dead = (per_doc.filter(~present)
@@ -207,7 +238,7 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
     live_touched = touched.withColumn("deleted", F.lit(False))
     state = untouched.unionByName(live_touched).unionByName(dead)
     store = untouched.filter(~F.col("deleted")).drop("deleted").unionByName(touched)
-    actions = acts.select("seq", "op", *KEY, "status", "failed", "message", "version")
+    actions = acts.select(*ACTION_COLUMNS)
     return Applied(actions=actions, store=store, state=state)
 
 

@@ -169,16 +169,13 @@ def resolve_key(df: DataFrame, key: str | int) -> str:
 
 
 def key_by(df: DataFrame, key: str | int, num_partitions: int | None = None) -> DataFrame:
-    """Bring rows with equal keys together: hash-partition by the key.
+    """Add a ``key`` column holding the value of the named or numbered column.
 
-    Adds a ``key`` column holding the key's value.  Later grouped or windowed
-    work on ``key`` reuses this partitioning without another shuffle.
+    Later keyed work states its own partitioning, so rows are not moved here and a
+    hot key stays spread.  ``num_partitions`` hash-partitions by the key now.
     """
-    name = resolve_key(df, key)
-    keyed = df.withColumn("key", F.col(name))
-    if num_partitions is None:
-        return keyed.repartition("key")
-    return keyed.repartition(num_partitions, "key")
+    keyed = df.withColumn("key", F.col(resolve_key(df, key)))
+    return keyed if num_partitions is None else keyed.repartition(num_partitions, "key")
 
 
 def keyed_fold(df: DataFrame, key: str, order_col: str,

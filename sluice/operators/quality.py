@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_controls
-from sluice.operators.keyed import DEFAULT_BLOCK, blocked_scan
+from sluice.operators.keyed import DEFAULT_BLOCK, blocked_scan, running_sum
 
 # Epoch values above this are taken as milliseconds (1e11 s is in the year 5138).
 MILLIS_ABOVE = 100_000_000_000
@@ -58,6 +58,22 @@ def late_readings(readings: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataF
                        (F.col("newest_before") - F.col("_s")).alias("late_by"))
 
 
+def nearby_repeats(rows: DataFrame, content: list[str], order_col: str, out_col: str, within: int,
+                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Rows whose ``content`` columns equal those of a row at most ``within`` earlier in ``order_col``.
+
+    ``out_col`` is the order value of the nearest such row.  Nulls equal each other.
+    """
+    def prefix(earlier, _upto):
+        return [F.max("_blast").over(earlier).alias("_last_before_block")]
+
+    def inner(earlier, _upto):
+        return [F.coalesce(F.max(order_col).over(earlier), F.col("_last_before_block")).alias(out_col)]
+
+    scanned = blocked_scan(rows, content, [order_col], [F.max(order_col).alias("_blast")], prefix, inner, block_size)
+    return scanned.filter(F.col(order_col) - F.col(out_col) <= F.lit(within))
+
+
 def retried_lines(lines: DataFrame, within: int = 100, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Lines that repeat an identical earlier line at most ``within`` lines before.
 
@@ -65,14 +81,34 @@ def retried_lines(lines: DataFrame, within: int = 100, block_size: int = DEFAULT
     line it repeats.  Empty and all-blank lines are not reported.
     """
     staged = lines.select("line_id", "value").filter(strip_controls(F.col("value")) != F.lit(""))
+    return nearby_repeats(staged, ["value"], "line_id", "previous_line_id", within, block_size)
 
-    def prefix(earlier, _upto):
-        return [F.max("_blast").over(earlier).alias("_last_before_block")]
 
-    def inner(earlier, _upto):
-        previous = F.coalesce(F.max("line_id").over(earlier), F.col("_last_before_block"))
-        return [previous.alias("previous_line_id")]
+def alert_episodes(readings: DataFrame, threshold: float, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Longest runs of successive readings of one sensor above ``threshold`` (NaN is not above).
+
+    ``(id, first_seq, last_seq, readings, peak, ended)``; ``ended`` tells whether a later
+    reading of the sensor closed the run.  A run is named by the number of cool readings before it.
+    """
+    hot = (F.col("temperature") > threshold) & ~F.isnan("temperature")
+    staged = readings.select("seq", "id", "temperature", F.coalesce(hot, F.lit(False)).alias("_hot"))
+    scanned = running_sum(staged, ["id"], ["seq"], F.when(F.col("_hot"), 0).otherwise(1), "_run", block_size)
+    runs = scanned.filter("_hot").groupBy("id", "_run").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("readings"),
+        F.max("temperature").alias("peak"))
+    newest = readings.groupBy("id").agg(F.max("seq").alias("_newest"))
+    return runs.join(newest, "id").select("id", "first_seq", "last_seq", "readings", "peak",
+                                          (F.col("_newest") > F.col("last_seq")).alias("ended"))
+
 
-    scanned = blocked_scan(staged, ["value"], ["line_id"], [F.max("line_id").alias("_blast")], prefix, inner,
-                           block_size)
-    return scanned.filter(F.col("line_id") - F.col("previous_line_id") <= F.lit(within))
+def stored_against_latest(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare a table ``stored`` (sensor, temp) with ``latest`` (id, temperature), one row per sensor of either.
+
+    ``(sensor, latest_temp, stored_rows, matching_rows)``; NaN matches NaN, null matches nothing.
+    """
+    counted = stored.groupBy("sensor", "temp").agg(F.count(F.lit(1)).alias("_n"))
+    both = counted.join(latest.select(F.col("id").alias("sensor"), F.col("temperature").alias("latest_temp")), "sensor", "full")
+    matching = F.when(F.col("temp") == F.col("latest_temp"), F.col("_n")).otherwise(0)
+    return both.groupBy("sensor").agg(F.max("latest_temp").alias("latest_temp"),
+                                      F.sum(F.coalesce("_n", F.lit(0))).alias("stored_rows"),
+                                      F.sum(matching).alias("matching_rows"))

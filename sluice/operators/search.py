@@ -72,8 +72,9 @@ def search_match(store: DataFrame, requests: DataFrame) -> DataFrame:
     corpus_size = store.groupBy(*CORPUS_KEY).agg(F.count(F.lit(1)).alias("n_docs"))
     doc_freq = postings.groupBy(*CORPUS_KEY, "field", "term").agg(F.count(F.lit(1)).alias("df"))
     stats = doc_freq.join(corpus_size, CORPUS_KEY)
-    hits = (terms.join(postings, [*CORPUS_KEY, "field", "term"])
-            .join(stats, [*CORPUS_KEY, "field", "term"]))
+    # Terms meet their statistics first and are stored, so that the one join with the postings can split a hot term.
+    weighted = materialize(terms.join(stats, [*CORPUS_KEY, "field", "term"]))
+    hits = weighted.join(postings, [*CORPUS_KEY, "field", "term"])
     weight = (F.sqrt("tf") * F.pow(F.lit(1.0) + F.log(F.col("n_docs") / (F.col("df") + F.lit(1))), 2)
               / F.sqrt("len"))
     per_doc = hits.groupBy("request_id", "doc_id").agg(

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import documents as docs
+from sluice.operators.quality import nearby_repeats
 from sluice.session import new_path
 from sluice.sinks import tables
 from sluice.sources.tables import read_table
 
 COUNT_INDEX = "people"
 COUNT_TYPE = "staff"
+RETRY_REACH = 100
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,6 +35,10 @@ def session(spark: SparkSession, tables_dir: str) -> docs.Applied:
     return docs.apply_requests(snapshot(spark, tables_dir), requests(spark, tables_dir))
 
 
+def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return docs.request_outcomes(snapshot(spark, tables_dir), requests(spark, tables_dir))
+
+
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session(spark, tables_dir).store.select(*docs.STORE_COLUMNS)
 
@@ -61,12 +67,12 @@ def document_request_session(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version each request produced, null where it failed."""
-    return session(spark, tables_dir).actions.select("seq", *docs.KEY, "version")
+    return outcomes(spark, tables_dir).select("seq", *docs.KEY, "version")
 
 
 def doc_bulk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every request: created, updated, deleted, not_found or failed."""
-    return session(spark, tables_dir).actions.select("seq", "op", "status", "failed", "message")
+    return outcomes(spark, tables_dir).select("seq", "op", "status", "failed", "message")
 
 
 def doc_bulk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,12 +136,27 @@ def doc_get(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents of index ``people``, type ``staff``."""
-    return docs.count_documents(store(spark, tables_dir), COUNT_INDEX, COUNT_TYPE)
+    counted = (F.col("doc_index") == COUNT_INDEX) & (F.col("doc_type") == COUNT_TYPE)
+    live = docs.live_documents(snapshot(spark, tables_dir).filter(counted), requests(spark, tables_dir).filter(counted))
+    return docs.count_documents(live, COUNT_INDEX, COUNT_TYPE)
 
 
 def doc_count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live documents of every index and type."""
-    return docs.count_by_type(store(spark, tables_dir))
+    return docs.count_by_type(docs.live_documents(snapshot(spark, tables_dir), requests(spark, tables_dir)))
+
+
+def document_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the stored documents with their JSON types, to plan typed tables."""
+    return docs.field_types(store(spark, tables_dir))
+
+
+def retried_document_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that repeat the same content at most 100 ``seq`` later, with the version each one added."""
+    log = requests(spark, tables_dir)
+    retried = nearby_repeats(log, ["op", "form", *docs.KEY, "source"], "seq", "repeats_seq", RETRY_REACH)
+    versions = outcomes(spark, tables_dir).select("seq", "version")
+    return retried.select("seq", "repeats_seq", *docs.KEY).join(versions, "seq")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import delivery, documents, quality, readings, search, topics, user_functions, words
+from sluice.plans import delivery, documents, quality, readings, search, streams, topics, user_functions, words
 from sluice.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -35,6 +35,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "doc_bulk_report": documents.doc_bulk_report,
     "search_top_k": search.search_top_k,
     "topic_relay_job": topics.topic_relay_job,
+    "sensor_route_merge_stream": streams.sensor_route_merge_stream,
+    "socket_running_word_count": streams.socket_running_word_count,
+    "custom_source_levels": streams.custom_source_levels,
+    "consumer_group_lag": topics.consumer_group_lag,
     "topic_labelled_print": topics.topic_labelled_print,
     "topic_upsert_stream": topics.topic_upsert_stream,
     "udf_keyed_reduce": user_functions.udf_keyed_reduce,

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import quality
-from sluice.plans.readings import READINGS_CTE, accepted_readings, reading_lines
+from sluice.operators.readings import latest_reading_per_sensor
+from sluice.plans.readings import ALERT_THRESHOLD, READINGS_CTE, accepted_readings, reading_lines
+from sluice.sources.tables import read_table
 
 RETRY_WINDOW = 100
 
@@ -48,3 +50,33 @@ RETRIED_READINGS_SQL = f"""WITH scanned AS (
   FROM reading_lines WHERE regexp_matches(value, '[^\\x00-\\x20]')
 )
 SELECT line_id, value, previous_line_id FROM scanned WHERE line_id - previous_line_id <= {RETRY_WINDOW}"""
+
+
+def sensor_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unbroken run of readings hotter than 35 degrees of a sensor, and whether it is over."""
+    return quality.alert_episodes(accepted_readings(spark, tables_dir), ALERT_THRESHOLD)
+
+
+SENSOR_ALERT_EPISODES_SQL = f"""WITH {READINGS_CTE},
+scanned AS (
+  SELECT seq, id, temperature, temperature > 35 AND NOT isnan(temperature) AS hot,
+         max(seq) OVER (PARTITION BY id) AS newest,
+         count(*) FILTER (WHERE NOT (temperature > 35 AND NOT isnan(temperature))) OVER (PARTITION BY id ORDER BY seq) AS run
+  FROM readings
+)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS readings, max(temperature) AS peak,
+       any_value(newest) > max(seq) AS ended
+FROM scanned WHERE hot GROUP BY id, run"""
+
+
+def temperature_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored temperature rows of each sensor against its latest reading."""
+    return quality.stored_against_latest(latest_reading_per_sensor(accepted_readings(spark, tables_dir)),
+                                         read_table(spark, tables_dir, "temperatures"))
+
+
+TEMPERATURE_TABLE_CHECK_SQL = f"""WITH {READINGS_CTE},
+latest AS (SELECT id, arg_max(temperature, seq) AS latest_temp FROM readings GROUP BY id)
+SELECT coalesce(t.sensor, l.id) AS sensor, any_value(latest_temp) AS latest_temp, count(t.sensor) AS stored_rows,
+       count(*) FILTER (WHERE t.temp = latest_temp) AS matching_rows
+FROM temperatures t FULL JOIN latest l ON t.sensor = l.id GROUP BY 1"""

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sluice.operators import documents as docs
 from sluice.operators import readings as rd
-from sluice.operators import words
+from sluice.operators import routing, words
 from sluice.plans import readings as readings_plans
 from sluice.plans import words as words_plans
 from sluice.session import new_path
@@ -68,8 +68,10 @@ def custom_source_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_path(spark, "custom-levels")
 
     def keep_and_print(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/levels/epoch={epoch}")
-        files.print_records(batch.select(F.concat_ws(",", *batch.columns).alias("value")), "value")
+        kept = f"{root}/levels/epoch={epoch}"
+        batch.write.mode("overwrite").parquet(kept)
+        # Printed from what was written, so that the state functions run once.
+        files.print_records(spark.read.schema(batch.schema).parquet(kept).select(F.concat_ws(",", *batch.columns).alias("value")), "value")
 
     run_in_two_parts(spark, table_path(tables_dir, "level_steps"), "step_id", root,
                      lambda s: {"levels": running_level_state(s).writeStream.outputMode("append")
@@ -92,6 +94,11 @@ def rolling_reduce_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/folded").select("seq", "id", "timestamp", "temperature")
 
 
+def sensor_route_merge_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routing job on a stream of reading lines; lines that do not parse are stored beside its result."""
+    return routing.route_and_merge(rolling_reduce_stream(spark, tables_dir), readings_plans.ROUTE_THRESHOLD)
+
+
 # ---------------------------------------------------------------- words
 
 def running_word_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +127,9 @@ def socket_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame
     root = new_path(spark, "socket-words")
 
     def print_and_keep(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch}")
-        files.console_sample(words.render_word_counts(batch), PRINT_CAP)
+        kept = f"{root}/counts/epoch={epoch}"
+        batch.write.mode("overwrite").parquet(kept)
+        files.console_sample(words.render_word_counts(spark.read.schema(batch.schema).parquet(kept)), PRINT_CAP)
 
     def build(stream: DataFrame) -> dict[str, DataStreamWriter]:
         tokens = words.tokenize(stream.select("line_id", "value"))
@@ -168,6 +176,8 @@ CUSTOM_SOURCE_LEVELS_SQL = ("SELECT step_id, sensor_id, tick_ms, 65 + coalesce(C
 
 ROLLING_REDUCE_STREAM_SQL = readings_plans.ROLLING_REDUCE_SQL
 
+SENSOR_ROUTE_MERGE_STREAM_SQL = readings_plans.SENSOR_ROUTE_MERGE_SQL
+
 RUNNING_WORD_TOTALS_STREAM_SQL = words_plans.WORD_COUNT_SQL
 
 SOCKET_RUNNING_WORD_COUNT_SQL = words_plans.RUNNING_WORD_COUNT_SQL

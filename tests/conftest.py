@@ -12,7 +12,7 @@ import pytest
 from sluice.session import build_session
 
 TABLES = ["reading_lines", "text_lines", "topic_records", "level_steps", "doc_snapshot",
-          "doc_requests", "temperatures", "search_requests"]
+          "doc_requests", "temperatures", "search_requests", "offset_commits"]
 
 
 def data_root() -> str:

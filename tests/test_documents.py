@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 
 import duckdb
 import pytest
@@ -193,3 +194,23 @@ def test_session_on_tables_with_copies_and_nulls(spark):
 def test_matches_reference_sql(spark, sf_small, name):
     from tests.conftest import assert_same_rows, duck
     assert_same_rows(getattr(plans, name)(spark, sf_small), duck(sf_small), getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_field_types(spark, sf_small):
+    names = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    want = Counter((r.doc_index, r.doc_type, field, names[type(value)]) for r in plans.store(spark, sf_small).collect()
+                   for field, value in json.loads(r.source).items())
+    assert {tuple(r)[:4]: r.documents for r in plans.document_field_types(spark, sf_small).collect()} == want
+
+
+def test_retried_requests(spark, sf_small):
+    last, want = {}, {}
+    for r in sorted(plans.requests(spark, sf_small).collect()):
+        content = tuple(r)[1:]
+        if r.seq - last.get(content, -1000) <= 100:
+            want[r.seq] = last[content]
+        last[content] = r.seq
+    versions = {r.seq: r.version for r in plans.session(spark, sf_small).actions.collect()}
+    got = plans.retried_document_requests(spark, sf_small).collect()
+    assert want and {r.seq: r.repeats_seq for r in got} == want
+    assert all(r.version == versions[r.seq] for r in got)

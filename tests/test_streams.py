@@ -129,3 +129,7 @@ def _pos(offset):
         found = re.search(r"-?[0-9]+", offset)
         return int(found.group()) if found else None
     return None
+
+
+def test_routing_stream_equals_batch(spark, sf_small):
+    assert _rows(streams.sensor_route_merge_stream(spark, sf_small)) == _rows(readings.sensor_route_merge(spark, sf_small))
