@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.chunk_encoding import read_vocabulary
+from sluice.llm.chunk_encoding import PLAIN_WORD, byte_characters, read_vocabulary
 from sluice.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -49,6 +49,7 @@ class SpeculativeEncoder:
         for token, number in [*self.ids.items(), *self.special.items()]:
             self.tokens[number] = token
         library = Tokenizer.from_str(vocabulary)
+        self.written = byte_characters()
         self.normalise, self.words_of = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         # Neighbouring tokens seen so far, as sorted numbers, and whether they stay apart.
         self.pairs = np.zeros(0, np.int64)
@@ -67,12 +68,16 @@ class SpeculativeEncoder:
     def merge(self, symbols: list[str]) -> list[int]:
         """Exact merging: join the pair of the lowest rank, leftmost first, until none is left."""
         symbols = list(symbols)
-        while len(symbols) > 1:
-            ranked = [(self.ranks.get(pair, len(self.ranks)), at) for at, pair in enumerate(zip(symbols, symbols[1:], strict=False))]
-            rank, at = min(ranked)
-            if rank == len(self.ranks):
-                break
+        rank_of, none = self.ranks.get, len(self.ranks)
+        ranks = [rank_of(pair, none) for pair in zip(symbols, symbols[1:], strict=False)]
+        while ranks and (rank := min(ranks)) < none:
+            at = ranks.index(rank)
             symbols[at: at + 2] = [symbols[at] + symbols[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((symbols[at - 1], symbols[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank_of((symbols[at], symbols[at + 1]), none)
         return [self.ids[s] for s in symbols]
 
     def symbols(self, token: str) -> list[str]:
@@ -137,8 +142,8 @@ class SpeculativeEncoder:
             for piece in self.special_pattern.split(chunk) if "<" in chunk else [chunk]:
                 if piece in self.special:
                     found.append(self.special[piece])
-                elif piece.isascii() and piece.isalpha():
-                    found.append(piece.lower())
+                elif plain := PLAIN_WORD.fullmatch(piece):
+                    found += [part.lower().translate(self.written) for part in plain.groups() if part]
                 elif piece:
                     found += [word for word, _ in self.words_of(self.normalise(piece))]
             parts.append(found)

@@ -17,7 +17,10 @@ from sluice.sources.tables import read_table
 # Texts made up to hold every kind of white space, mark and special token.
 ODD_TEXTS = [None, "", " ", "\n\n", "  two  spaces ", "tab\tand\x0b vertical", "a b  c\x85d \x1ce", "it's we'll 12 3.4.,",
              "é ́x É.,", "end<|endoftext|> <|startoftext|>x", "Σίσυφος ΟΔΟΣ, İstanbul.", "漢字 かな。 emoji 👍🏽.", "x." * 3000,
-             "word\n next \n\n  line.\r\n", "a , b . c", "...", ",. x", "z" * 5000, "nul\x00byte"]
+             "a\n\n<|endoftext|>b\n\nc\n\n\nd\n", "Straße\nêtre### can't% ªµ× ÷ÿ'S", "word\n next \n\n  line.\r\n", "a , b . c", "...", ",. x", "z" * 5000, "nul\x00byte"]
+
+
+MIXED_PARTS = ["a", "É", "ß", "÷", "ª", " ", "  ", "\n", "\n\n", "\t", ".", "'s", "'", "1", "<", "<|endoftext|>", "#", "中", "\u0301", "\xa0", "the", "\0"]
 
 
 def encoded(name: str, texts: list) -> list[list[int]]:
@@ -36,6 +39,14 @@ def test_chunks_encode_as_whole_texts(texts, name):
     assert got == encoded(name, texts)
 
 
+@pytest.mark.parametrize("name", [token_files.VOCABULARY, packing.VOCABULARY])
+def test_mixed_parts_encode_as_whole_texts(name):
+    rng = random.Random(4)
+    mixed = ["".join(rng.choices(MIXED_PARTS, k=rng.randint(0, 12))) for _ in range(20_000)]
+    got = [ids.tolist() for ids in ChunkEncoder(read_vocabulary(None, name)).encode(mixed)]
+    assert got == encoded(name, mixed)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17, 31, 32])
 def test_bit_packing_round_trip(bits):
     for count in (0, 1, 8, 1001):
