@@ -1,25 +1,23 @@
 """Find licence texts inside documents.
 
-Overlapping windows of a text's word shingles are compared with licence templates
-by MinHash: a window and a template that share a smallest hash under any of
-``BANDS`` functions are candidates.  A window twice as long as a template, moved by
-the template's length, holds every occurrence whole.  Three quarters of the
-template in it give a similarity of at least 1/3, so one of 32 one-row bands
-agrees with a probability over 0.99999.  Exact containment then decides.
+Every five-word shingle of a text is looked up in the templates' shingles.  For
+each text and template that share some, a sweep over the places where a window
+may start counts the distinct template shingles inside it, so an occurrence is
+found wherever it begins.  Work grows with the words read and the shingles
+found, not with the number or length of the templates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.text_columns import with_values, with_window_hashes, with_words
+from sluice.llm.text_columns import with_window_hashes, with_words
 from sluice.session import materialize
 from sluice.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINED_PERCENT = 75
-BANDS = 32
 
 # Notices as licences tell users to write them.
 TEMPLATES = {
@@ -44,57 +42,66 @@ def _shingled(texts: DataFrame) -> DataFrame:
     return with_window_hashes(with_words(texts, plain), SHINGLE_WORDS, "shingles")
 
 
-def _smallest(shingles: str) -> Column:
-    """The smallest hash under each of the band functions."""
+def _template_shingles(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
+    """One row per template and distinct shingle: license, size, shingle, order.
 
-    def band(number: int) -> Column:
-        return F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(number))))
+    ``size`` counts the template's distinct shingles; ``order`` is the shingle's
+    place in the template, null if it has several.
+    """
+    known = _shingled(spark.createDataFrame(list(templates.items()), "license string, text string"))
+    known = known.select("license", F.size(F.array_distinct("shingles")).alias("size"), F.posexplode("shingles").alias("at", "shingle"))
+    return known.groupBy("license", "size", "shingle").agg(F.when(F.count("*") == 1, F.min("at")).alias("order"))
 
-    return F.array(*map(band, range(BANDS)))
 
+def _in_copies(hits: DataFrame) -> DataFrame:
+    """Every hit twice: with the number of its copy in ``part``, and with -1 for the text as a whole.
 
-def _window_starts(size: int) -> Column:
-    """Where windows for templates of ``size`` shingles begin."""
-    last = F.greatest(F.size("shingles") - 1, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last, F.lit(size)), lambda at: F.struct(at.alias("at"), F.lit(size).alias("size")))
+    A new copy begins where the template's order falls back by half its length.
+    """
+    along = Window.partitionBy("row", "license").orderBy("at")
+    before = F.last("order", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    again = F.coalesce((before - F.col("order") + 1) * 2 >= F.col("size"), F.lit(False)).cast("int")
+    copies = hits.withColumn("again", again).withColumn("copy", F.sum("again").over(along))
+    return copies.withColumn("part", F.explode(F.array("copy", F.lit(-1).cast("long")))).drop("again", "copy")
+
+
+def _dense_starts(hits: DataFrame) -> DataFrame:
+    """Runs of places from which twice a template's length holds enough of it: low, high, first_word, shared."""
+    same = Window.partitionBy("row", "license", "part", "shingle").orderBy("at")
+    # A hit counts for all windows that hold it and no earlier hit of its shingle.
+    since = F.greatest(F.col("at") - F.col("size") * 2 + 1, F.lag("at").over(same) + 1)
+    group = ["row", "doc_id", "license", "size", "part"]
+    changes = hits.withColumn("since", since).select(*group, F.inline(F.array(
+        F.struct(F.col("since").alias("start"), F.lit(1).alias("change")), F.struct((F.col("at") + 1).alias("start"), F.lit(-1).alias("change")))))
+    along = Window.partitionBy("row", "license", "part").orderBy("start")
+    steps = changes.groupBy(*group, "start").agg(F.sum("change").alias("change")).select(
+        *group, "start", (F.lead("start").over(along) - 1).alias("until"), F.sum("change").over(along).alias("shared"))
+    enough = F.col("shared") * 100 >= F.col("size") * CONTAINED_PERCENT
+    runs = steps.withColumn("run", F.sum(F.when(enough, 0).otherwise(1)).over(along)).where(enough)
+    # The last of the best starts is the first word of a shared shingle.
+    return runs.groupBy(*group, "run").agg(F.min("start").alias("low"), F.max("until").alias("high"), F.max(F.struct("shared", "until")).alias("best"))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     """Licences in ``docs`` (doc_id, text, ...): doc_id, license, first_word, containment.
 
     One row per document row, template and place where at least 75 percent of the
-    template's distinct five-word shingles occur within twice its length;
-    ``first_word`` counts words from 0 and is that of the earliest shared shingle.
-    Documents without a licence, null and short texts give no row.  Templates have
-    at least five words; their number bounds what is broadcast.
+    template's distinct five-word shingles occur within twice its length, in any
+    order; ``first_word`` counts words from 0 and is where the place's shared
+    shingles begin.  Copies that follow each other directly have a row each if they
+    keep the template's order.  Documents without a licence, null and short texts
+    give no row.  Templates have at least five words; their shingles are broadcast.
     """
-    spark = docs.sparkSession
-    known = _shingled(spark.createDataFrame(list(templates.items()), "license string, text string")).select(
-        "license", F.array_distinct("shingles").alias("template"))
-    known = materialize(known.select("license", "template", F.size("template").alias("size")))
-    rows = known.collect()
-    every = sorted({h for row in rows for h in row.template})
-    sizes = sorted({row.size for row in rows})
-
-    texts = _shingled(docs.select("doc_id", "text")).select("doc_id", "shingles")
-    # A window without a single template shingle contains nothing; most texts have none and end here.
-    texts = texts.where(F.arrays_overlap("shingles", F.lit(every).cast("array<bigint>")))
-    texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-    starts = F.explode(F.flatten(F.array(*map(_window_starts, sizes)))).alias("w")
-    windows = texts.select("row", "doc_id", "shingles", starts).select(
-        "row", "doc_id", F.col("w.at").alias("at"), F.col("w.size").alias("size"),
-        F.slice("shingles", F.col("w.at") + 1, F.col("w.size") * 2).alias("window"))
-    windows = with_values(windows.where(F.arrays_overlap("window", F.lit(every).cast("array<bigint>"))), {"bands": _smallest("window")})
-    keyed = with_values(known, {"template_bands": _smallest("template")})
-    agree = F.exists(F.arrays_zip("bands", "template_bands"), lambda b: b["bands"] == b["template_bands"])
-    found = with_values(windows.join(F.broadcast(keyed), "size").where(agree), {"shared": F.array_intersect("window", "template")})
-    found = found.where(F.size("shared") * 100 >= F.col("size") * CONTAINED_PERCENT)
-    # Windows that hold parts of one occurrence agree on where the whole template would begin.
-    places = F.transform("shared", lambda h: F.struct(F.array_position("window", h).alias("at"), F.array_position("template", h).alias("of")))
-    first = F.array_min(places)
-    return (found.withColumn("first", first).groupBy("row", "doc_id", "license", (F.col("at") + F.expr("first.at - first.of")).alias("begin"))
-            .agg(F.min(F.col("at") + F.expr("first.at - 1")).alias("first_word"), F.max(F.size("shared") / F.col("size")).alias("containment"))
-            .select("doc_id", "license", "first_word", "containment"))
+    known = materialize(_template_shingles(docs.sparkSession, templates))
+    texts = _shingled(docs.select("doc_id", "text")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "shingles")
+    hits = texts.select("row", "doc_id", F.posexplode("shingles").alias("at", "shingle")).join(F.broadcast(known), "shingle")
+    place = F.struct("part", "low", "high", F.col("best.until").alias("first_word"), (F.col("best.shared") / F.col("size")).alias("containment"))
+    found = _dense_starts(_in_copies(materialize(hits))).groupBy("row", "doc_id", "license").agg(F.collect_list(place).alias("places"))
+
+    def kept(p: Column) -> Column:
+        return (p["part"] >= 0) | ~F.exists("places", lambda q: (q["part"] >= 0) & q["low"].between(p["low"], p["high"]))
+
+    return found.select("doc_id", "license", F.inline(F.filter("places", kept))).select("doc_id", "license", "first_word", "containment")
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

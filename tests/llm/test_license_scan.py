@@ -27,5 +27,22 @@ def test_whole_part_and_absent_templates(spark):
     assert rows == [(3, "GPL-terms", 999)] * 2 + [(3, "GPL-terms", 999 + size + 50)] * 2 + [(5, "GPL-terms", 1)]
 
 
+def test_edited_notice_at_every_start(spark):
+    """Made-up template of 25 shingles; ten words inserted after the fifteenth leave 21 of them."""
+    words = [f"t{k}" for k in range(29)]
+    edited = [*words[:15], *(f"new{k}" for k in range(10)), *words[15:]]
+    docs = spark.createDataFrame([(k, " ".join(["x"] * k + edited + ["y"] * 60)) for k in range(60)], "doc_id long, text string")
+    rows = sorted(tuple(r) for r in s.scan_licenses(docs, {"made-up": " ".join(words)}).collect())
+    assert rows == [(k, "made-up", k, 21 / 25) for k in range(60)]
+
+
+def test_copies_in_a_row_and_moved_parts(spark):
+    words = [f"t{k}" for k in range(40)]
+    texts = [words * 3, words[20:] + words[:20], words[:20] + ["x"] * 60 + words[20:]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    rows = sorted((r.doc_id, r.first_word) for r in s.scan_licenses(docs, {"made-up": " ".join(words)}).collect())
+    assert rows == [(0, 0), (0, 40), (0, 80), (1, 0)]
+
+
 def test_no_documents(spark):
     assert s.scan_licenses(spark.createDataFrame([], "doc_id long, text string"), s.TEMPLATES).collect() == []
