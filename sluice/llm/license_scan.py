@@ -9,6 +9,8 @@ found, not with the number or length of the templates.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from sluice.sources.tables import read_table
 SHINGLE_WORDS = 5
 CONTAINED_PERCENT = 75
 
-# Notices as licences tell users to write them.
-TEMPLATES = {
+# Notices as licences tell users to write them, and passages that only one licence has.
+NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0-terms": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "MIT": "Released under the MIT License",
@@ -29,11 +31,27 @@ TEMPLATES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL-terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                  "Public License as published by the Free Software Foundation",
+    "LGPL-terms": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL-terms": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "MPL-2.0-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-1.1-terms": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "EPL-2.0-terms": "made available under the terms of the Eclipse Public License 2.0",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "ISC-terms": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Unlicense-terms": "This is free and unencumbered software released into the public domain",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-SA-4.0-short": "Licensed under CC BY-SA 4.0",
+    "CC-BY-4.0-short": "Licensed under CC BY 4.0",
     "BSD-terms": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
                  "the following conditions are met",
 }
+# Whole licences, one file each; "MIT-text" is the text in licenses/MIT.txt.
+TEXTS = {f"{file.name.removesuffix('.txt')}-text": file.read_text("utf-8")
+         for file in sorted((files("sluice.llm") / "licenses").iterdir(), key=lambda file: file.name)}
+# To look for more, pass ``TEMPLATES | {name: text}`` to ``scan_licenses``.
+TEMPLATES = NOTICES | TEXTS
 
 
 def _shingled(texts: DataFrame) -> DataFrame:
@@ -90,7 +108,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
     order; ``first_word`` counts words from 0 and is where the place's shared
     shingles begin.  Copies that follow each other directly have a row each if they
     keep the template's order.  Documents without a licence, null and short texts
-    give no row.  Templates have at least five words; their shingles are broadcast.
+    give no row.  Licences that share most of their words (GPL and AGPL, BSD with two
+    and three clauses) can both match; the higher ``containment`` tells them apart.
+    Templates have at least five words; their shingles are broadcast.
     """
     known = materialize(_template_shingles(docs.sparkSession, templates))
     texts = _shingled(docs.select("doc_id", "text")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "shingles")

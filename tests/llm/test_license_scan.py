@@ -27,6 +27,31 @@ def test_whole_part_and_absent_templates(spark):
     assert rows == [(3, "GPL-terms", 999)] * 2 + [(3, "GPL-terms", 999 + size + 50)] * 2 + [(5, "GPL-terms", 1)]
 
 
+def test_notices_and_whole_texts(spark):
+    """Names and years here are made up."""
+    isc = s.TEXTS["ISC-text"].replace("<copyright notice>", "Copyright (c) 2001, A. Nobody")
+    gpl = s.TEXTS["GPL-2.0-text"].split()
+    texts = {
+        "MPL-2.0-terms": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not",
+        "CC-BY-SA-4.0": "Text: this work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "ISC-text": f"some_tool\n\n{isc}",
+        "BSD-3-Clause-text": s.TEXTS["BSD-3-Clause-text"].replace("University", "Nobody Company"),
+        "GPL-2.0-text": " ".join(gpl[300:2700]),
+        "own": "Nobody may copy this made-up manual without a written permit",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    templates = s.TEMPLATES | {"own": texts["own"]}
+    found = {(r.doc_id, r.license) for r in s.scan_licenses(docs, templates).collect()}
+    assert found >= set(enumerate(texts))
+    assert {name for k, name in found if k in (0, 1, 5)} == {"MPL-2.0-terms", "CC-BY-SA-4.0", "own"}
+
+
+def test_every_template_is_found_in_itself(spark):
+    docs = spark.createDataFrame([(name, text) for name, text in s.TEMPLATES.items()], "doc_id string, text string")
+    rows = s.scan_licenses(docs, s.TEMPLATES).where("doc_id = license").collect()
+    assert sorted((r.doc_id, r.containment) for r in rows) == [(name, 1.0) for name in sorted(s.TEMPLATES)]
+
+
 def test_edited_notice_at_every_start(spark):
     """Made-up template of 25 shingles; ten words inserted after the fifteenth leave 21 of them."""
     words = [f"t{k}" for k in range(29)]
