@@ -1,7 +1,8 @@
 """Find personal data: fixed patterns, and identifiers found by the words before them.
 
 E-mail addresses, IP addresses, card and phone numbers are matched by pattern.
-These matches are seeds.  The two words before a seed are a context; a context
+These matches are seeds.  The two words before a seed are a context, where a line
+or text start counts as a word and numbers and addresses are all alike; a context
 is as trustworthy as the share of its identifiers that are already believed, and
 an identifier is believed as far as its contexts are.  A few rounds of this
 spread belief from the seeds; identifiers in trusted contexts are then reported
@@ -28,7 +29,9 @@ PATTERNS = {
 # Anything that looks like an identifier: a run of its characters with a digit in it.
 IDENTIFIER = r"(?<![0-9A-Za-z._%@+-])(?=[A-Za-z._%@+-]{0,40}[0-9])[0-9A-Za-z._%@+-]{6,64}(?![0-9A-Za-z._%@+-])"
 BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-CONTEXT = r"([^ \t-\r]+[ \t]+[^ \t-\r]+)[ \t]*$"
+CONTEXT = r"([^ \t]+[ \t]+[^ \t]+)[ \t]*$"
+LINE_START = r"[ \t]*[\n-\r][ \t-\r]*"
+VARYING_WORD = r"[^ \t]*[0-9@][^ \t]*"
 CONTEXT_CHARS = 60
 ROUNDS = 3
 # Seeds that a context needs, and the belief from which its other identifiers count as personal data.
@@ -46,12 +49,15 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     def step(state: Column, turn: Column) -> Column:
         start = state["at"] + F.length(turn["before"])
         end = start + F.length(F.coalesce(turn["match"], F.lit("")))
-        context = F.lower(F.regexp_extract(F.right(turn["before"], F.lit(CONTEXT_CHARS)), CONTEXT, 1))
+        recent = F.right(F.concat(state["recent"], turn["before"]), F.lit(CONTEXT_CHARS))
+        words = F.regexp_replace(F.regexp_replace(recent, LINE_START, " ^ "), VARYING_WORD, "#")
+        context = F.lower(F.regexp_extract(words, CONTEXT, 1))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), turn["match"].alias("value"),
                         context.alias("context"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span).cast(SPAN)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(recent, F.coalesce(turn["match"], F.lit(""))).alias("recent"),
+                        F.concat(state["spans"], F.array(span).cast(SPAN)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("^ ^ ").alias("recent"), F.array().cast(SPAN).alias("spans"))
     return F.filter(F.aggregate(turns, start, step)["spans"], lambda s: s["value"].isNotNull())
 
 
