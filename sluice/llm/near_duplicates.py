@@ -213,6 +213,14 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates: the one with the smallest doc_id."""
-    kept = near_duplicate_components(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of every group of near-duplicates: the one with the smallest doc_id.
+
+    Rows may repeat a doc_id or lack one; a row without one is kept if its whole group has none.
+    """
+    path = new_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
