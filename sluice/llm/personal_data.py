@@ -5,8 +5,8 @@ These matches are seeds.  The two words before a seed are a context, where a lin
 or text start counts as a word and numbers and addresses are all alike; a context
 is as trustworthy as the share of its identifiers that are already believed, and
 an identifier is believed as far as its contexts are.  A few rounds of this
-spread belief from the seeds; identifiers in trusted contexts are then reported
-too.  Everything runs on SQL functions; the scored graph holds identifiers only.
+spread belief from the seeds.  Identifiers in trusted contexts are then reported
+too and become seeds themselves, until they lead to no new context.  Everything runs on SQL functions; the scored graph holds identifiers only.
 """
 
 from __future__ import annotations
@@ -73,12 +73,8 @@ def _overlaps(span: Column, spans: str) -> Column:
     return F.exists(spans, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
 
-def trusted_contexts(mentions: DataFrame) -> DataFrame:
-    """Score contexts (kind, context, belief) from ``mentions`` (context, value, kind; kind is null for unknown identifiers).
-
-    Mentions are counted per context and identifier first, so a frequent one weighs one edge.
-    """
-    edges = materialize(mentions.where("context != ''").groupBy("context", "value").agg(F.max("kind").alias("seed")))
+def _scored_contexts(edges: DataFrame) -> DataFrame:
+    """Contexts (context, belief, kind) that the seeds among ``edges`` (context, value, seed) make trustworthy."""
     seeded = edges.where("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(
         F.count("*").alias("seeds")).where(f"seeds >= {LEAST_SEEDS}").drop("seeds")
     graph = materialize(edges.join(seeded, "context").withColumn("belief", F.when(F.col("seed") == F.col("kind"), 1.0).otherwise(0.0)))
@@ -94,6 +90,24 @@ def trusted_contexts(mentions: DataFrame) -> DataFrame:
     return scored.where(f"trust >= {LEAST_BELIEF}").groupBy("context").agg(best).select("context", "best.*")
 
 
+def trusted_contexts(mentions: DataFrame) -> DataFrame:
+    """Score contexts (context, belief, kind) from ``mentions`` (context, value, kind; kind is null for unknown identifiers).
+
+    Mentions are counted per context and identifier first, so a frequent one weighs one edge.
+    """
+    edges = materialize(mentions.where("context != ''").groupBy("context", "value").agg(F.max("kind").alias("seed")))
+    trusted = new = materialize(_scored_contexts(edges))
+    while not new.isEmpty():
+        found = edges.where("seed is null").join(new, "context").groupBy("value").agg(F.max(F.struct("belief", "kind")).alias("found"))
+        found = materialize(found.select("value", "found.kind"))
+        if found.isEmpty():
+            break
+        edges = materialize(edges.join(found, "value", "left").select("context", "value", F.coalesce("seed", "kind").alias("seed")))
+        new = materialize(_scored_contexts(edges).join(trusted, "context", "left_anti"))
+        trusted = materialize(trusted.union(new))
+    return trusted
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, ...): key, doc_id, base, spans.
 
