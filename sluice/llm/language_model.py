@@ -1,7 +1,8 @@
 """Score texts with an interpolated modified Kneser-Ney model of word pairs.
 
 Counting: tasks count words and pairs of neighbours as hashes and pack the counts
-by ranges of the hash; each range is then summed in one task, which writes it as
+by ranges of the hash.  Counts of pairs are first summed in shares drawn from the
+whole pair, so a frequent first word brings each of its pairs only once.  Each range is then summed in one task, which writes it as
 a sorted array to the shared work folder.  Scoring: workers map those arrays into
 memory and look hashes up, so they share one copy per machine.
 
@@ -30,6 +31,7 @@ from sluice.sources.tables import read_table
 RANGE_BYTES = 64 << 20
 COUNTED_TOKENS = 4_000_000
 HALF = np.uint64(32)
+SCATTER = np.uint64(0x9E3779B97F4A7C15)
 PACKED = "kind string, bucket int, keys binary, counts binary"
 
 
@@ -60,15 +62,26 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def _packed(kind: str, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """Sorted keys and counts as one row per range of hashes."""
-    cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+def _rows(kind: str, keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for bucket, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
         if high > low:
             yield pa.RecordBatch.from_pydict({"kind": [kind], "bucket": pa.array([bucket], pa.int32()), "keys": [keys[low:high].tobytes()],
                                               "counts": [counts[low:high].astype("<i8").tobytes()]})
 
 
+def _packed(kind: str, keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Sorted keys and counts as one row per range of hashes."""
+    return _rows(kind, keys, counts, np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)))
+
+
+def pair_shares(keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Pairs and counts as one row per share; the pairs of one first word spread over all shares."""
+    share = (keys * SCATTER >> np.uint64(64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
+    order = np.argsort(share, kind="stable")
+    cuts = np.concatenate(([0], np.cumsum(np.bincount(share, minlength=1 << bits))))
+    return _rows("pair share", keys[order], counts[order], cuts)
+
+
 def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     """Write arrays under their final names at once, so that a retried task leaves whole files."""
     for part, array in arrays.items():
@@ -159,9 +172,10 @@ def train(docs: DataFrame, folder: str) -> tuple[str, int, dict[str, list[int]]]
         pairs: list[np.ndarray] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for kind, keys in (("word", waiting), ("pair", pairs)):
-                yield from _packed(kind, *np.unique(np.concatenate(keys), return_counts=True), bits)
-                keys.clear()
+            yield from _packed("word", *np.unique(np.concatenate(waiting), return_counts=True), bits)
+            waiting.clear()
+            yield from pair_shares(*np.unique(np.concatenate(pairs), return_counts=True), bits)
+            pairs.clear()
 
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -175,8 +189,12 @@ def train(docs: DataFrame, folder: str) -> tuple[str, int, dict[str, list[int]]]
 
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
         kind, bucket = key[0].as_py(), key[1].as_py()
+        if kind == "word totals":
+            return table
         keys, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", "<u8"), ("counts", "<i8")))
         keys, counts = sum_by_key(keys, counts)
+        if kind == "pair share":
+            return pa.Table.from_batches(_packed("pair", keys, counts, bits))
         _write(target, f"{kind}{bucket}", {"keys": keys, "counts": counts.astype("<u4" if counts.max() < 2**32 else "<u8")})
         out = [pa.RecordBatch.from_pydict({"kind": [f"{kind} totals"], "bucket": pa.array([bucket], pa.int32()), "keys": [b""], "counts": [
             np.array([counts.sum(), len(keys), *((counts == n).sum() for n in (1, 2, 3, 4))], "<i8").tobytes()]})]
@@ -190,7 +208,8 @@ def train(docs: DataFrame, folder: str) -> tuple[str, int, dict[str, list[int]]]
         return pa.Table.from_batches(out)
 
     found = new_path(spark, "pair-counts")
-    docs.select("text").mapInArrow(count, PACKED).groupBy("kind", "bucket").applyInArrow(add_up, PACKED).write.parquet(found)
+    summed = docs.select("text").mapInArrow(count, PACKED).groupBy("kind", "bucket").applyInArrow(add_up, PACKED)
+    summed.groupBy("kind", "bucket").applyInArrow(add_up, PACKED).write.parquet(found)
     found = spark.read.parquet(found)
     seconds = found.where("kind = 'second'").groupBy("kind", "bucket").applyInArrow(add_up, PACKED)
     totals = {kind: [0] * 6 for kind in ("word", "pair", "second")}

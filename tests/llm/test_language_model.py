@@ -55,3 +55,11 @@ def test_without_training_texts(spark, tmp_path):
     assert lm.score_texts(empty, model).collect() == []
     row = lm.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and np.isfinite(row.score)
+
+
+def test_pairs_of_one_word_spread_over_all_shares():
+    keys = (np.uint64(7) << np.uint64(32)) | np.sort(np.random.default_rng(2).integers(0, 2**32, 8000, dtype=np.uint64))
+    rows = list(lm.pair_shares(keys, np.ones(len(keys), np.int64), 3))
+    shares = [np.frombuffer(row.column("keys")[0].as_py(), "<u8") for row in rows]
+    assert len(shares) == 8 and max(map(len, shares)) < 1500
+    assert np.array_equal(np.sort(np.concatenate(shares)), keys)
