@@ -121,7 +121,7 @@ def integer_parts(vectors: pa.Array, length: int) -> np.ndarray:
 
     Very large components count as the largest that keep every distance within 64 bits.
     """
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), length)
     width = max(1, -(-length // PARTS))
     limit = 1 << (29 - (width.bit_length() + 1) // 2)
     out = np.zeros((len(vectors), PARTS * width), np.int64)
