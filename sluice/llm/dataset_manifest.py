@@ -23,6 +23,8 @@ from sluice.sources.tables import read_table
 LEAF_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 # Spark numbers the rows of one partition in so many low bits.
 ROW_BITS = 33
+# Proofs are stored after so many levels, which keeps the plans of tall trees small.
+LEVELS_PER_PLAN = 3
 
 
 def hex_text(digest: Column) -> Column:
@@ -91,7 +93,9 @@ def hand_down(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
     """
     below = roots.withColumn("place", F.lit(0).cast("long"))
     given = [c for c in roots.columns if c not in ("tree", "siblings", "path")]
-    for level in reversed(levels):
+    for depth, level in enumerate(reversed(levels)):
+        if depth and depth % LEVELS_PER_PLAN == 0:
+            below = materialize(below)
         above = below.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("siblings").alias("_siblings"),
                              F.col("path").alias("_path"), *given)
         own = [c for c in level.columns if c != "sibling"]
