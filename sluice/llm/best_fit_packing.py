@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.chunk_encoding import ChunkEncoder, read_vocabulary
-from sluice.session import new_path
+from sluice.session import materialize, new_path
 from sluice.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -34,6 +34,8 @@ VOCABULARY = "byte_bpe_50k.json"
 SEARCH_LENGTHS = 50_000
 COMPARED_FILLINGS = 40
 PARTIAL_FILLINGS = 400
+# The counts of earlier tasks go to every task while they have so few rows; beyond that they are joined by a shuffle.
+BROADCAST_COUNTS = 1_000_000
 
 # A filling lists (length, times); a solution lists fillings with the number of sequences filled so.
 Filling = tuple[tuple[int, int], ...]
@@ -225,7 +227,7 @@ def pack_whole_documents(docs: DataFrame, vocabulary: str, end_id: int = END_OF_
     path = new_path(spark, "pieces")
     cut_documents(docs, vocabulary, end_id, capacity).write.parquet(path)
     pieces = spark.read.parquet(path)
-    held = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    held = materialize(pieces.groupBy("length", "task").agg(F.count("*").alias("n")))
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in held.groupBy("length").agg(F.sum("n")).collect():
         counts[length] = n
@@ -233,6 +235,8 @@ def pack_whole_documents(docs: DataFrame, vocabulary: str, end_id: int = END_OF_
                                  "length long, runs array<struct<first: long, times: long, sequence: long, offset: long>>")
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = held.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    if held.count() <= BROADCAST_COUNTS:
+        before = F.broadcast(before)
     rank = F.col("turn") + F.col("before")
     # One row per length, at most ``capacity``, so every task can hold the runs.
     placed = (pieces.join(before, ["length", "task"]).join(F.broadcast(runs), "length")
