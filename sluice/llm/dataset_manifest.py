@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.session import materialize
+from sluice.session import new_path
 from sluice.sources.tables import read_table
 
 LEAF_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
@@ -43,6 +43,16 @@ def leaf_hash(values: list[Column]) -> Column:
     return F.unhex(F.sha2(F.concat(*fields), 256))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared work folder.
+
+    A checkpoint would pass on what the optimizer knows of the columns, which doubles with every level.
+    """
+    path = new_path(df.sparkSession, "manifest")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def number_leaves(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     """Add ``tree`` (a number per group, ascending like ``group``), ``place`` (0, 1, ... in the group) and ``size`` (its rows).
 
@@ -50,7 +60,7 @@ def number_leaves(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     that holds most of the rows takes many tasks.
     """
     # Stored first: a sort by ranges reads its input twice.
-    ordered = materialize(materialize(rows).repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ordered = stored(stored(rows).repartitionByRange(group, *order).sortWithinPartitions(group, *order)
                           .withColumn("_at", F.monotonically_increasing_id()))
     part = F.shiftright("_at", ROW_BITS)
     inside = Window.partitionBy("_group")
@@ -69,12 +79,12 @@ def build_levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     ``nodes`` has tree, place, size and hash; more columns stay with the leaves.  The
     root of a small tree passes unchanged through the levels that larger trees need.
     """
-    nodes = materialize(nodes)
+    nodes = stored(nodes)
     largest = nodes.agg(F.max("size")).first()[0] or 1
     levels = []
     while largest > 1:
         siblings = nodes.select("tree", F.col("place").bitwiseXOR(F.lit(1)).alias("place"), F.col("hash").alias("sibling"))
-        level = materialize(nodes.join(siblings, ["tree", "place"], "left"))
+        level = stored(nodes.join(siblings.hint("merge"), ["tree", "place"], "left"))
         levels.append(level)
         joined = (F.when(F.col("size") == 1, F.col("hash")).when(F.col("sibling").isNull(), parent_hash(F.col("hash")))
                   .otherwise(parent_hash(F.col("hash"), F.col("sibling"))))
@@ -95,12 +105,12 @@ def hand_down(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
     given = [c for c in roots.columns if c not in ("tree", "siblings", "path")]
     for depth, level in enumerate(reversed(levels)):
         if depth and depth % LEVELS_PER_PLAN == 0:
-            below = materialize(below)
+            below = stored(below)
         above = below.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("siblings").alias("_siblings"),
                              F.col("path").alias("_path"), *given)
         own = [c for c in level.columns if c != "sibling"]
         root = F.col("size") == 1
-        below = level.join(above, (F.col("tree") == F.col("_tree")) & (F.shiftright("place", 1) == F.col("_place"))).select(
+        below = level.join(above.hint("merge"), (F.col("tree") == F.col("_tree")) & (F.shiftright("place", 1) == F.col("_place"))).select(
             *own, *given,
             F.when(root, F.col("_siblings")).otherwise(F.concat(F.array("sibling"), "_siblings")).alias("siblings"),
             F.when(root, F.col("_path")).otherwise(F.col("_path") * 2 + F.col("place") % 2).alias("path"))
@@ -109,17 +119,17 @@ def hand_down(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
 
 def manifest(leaves: DataFrame) -> DataFrame:
     """Add ``subroot``, ``root``, ``siblings`` and ``path`` to leaves (lang, doc_id, hash and any more columns)."""
-    numbered = materialize(number_leaves(leaves, "lang", ["doc_id", "hash"]))
+    numbered = stored(number_leaves(leaves, "lang", ["doc_id", "hash"]))
     levels, subroots = build_levels(numbered)
     subroots = subroots.select(F.lit(0).alias("all"), F.col("tree").alias("language_tree"), "hash")
-    top = materialize(number_leaves(subroots, "all", ["language_tree"]))
+    top = stored(number_leaves(subroots, "all", ["language_tree"]))
     top_levels, root = build_levels(top)
     start = root.select("tree", F.col("hash").alias("root"), F.array().cast("array<binary>").alias("siblings"), F.lit(0).cast("long").alias("path"))
     if not top_levels:
         proven = top.join(start, "tree")
     else:
         proven = hand_down(top_levels, start)
-    proven = materialize(proven.select(F.col("language_tree").alias("tree"), F.col("hash").alias("subroot"), "root", "siblings", "path"))
+    proven = stored(proven.select(F.col("language_tree").alias("tree"), F.col("hash").alias("subroot"), "root", "siblings", "path"))
     return hand_down(levels, proven) if levels else numbered.join(proven, "tree")
 
 
