@@ -22,12 +22,12 @@ from sluice.operators import routing, words
 from sluice.plans import readings as readings_plans
 from sluice.plans import words as words_plans
 from sluice.session import new_path
-from sluice.sinks import files, tables
+from sluice.sinks import files
 from sluice.sources.ordered import column_bounds, ordered_stream
 from sluice.sources.tables import table_path
 from sluice.streaming.runner import run_until_caught_up
 from sluice.streaming.state import rolling_reduce_state, running_count_state, running_level_state
-from sluice.streaming.state_tables import apply_epoch, epoch_version, previous_version
+from sluice.streaming.state_tables import apply_epoch, read_state, start_state
 
 BATCHES_PER_PART = 2
 PRINT_CAP = 20
@@ -143,28 +143,26 @@ def socket_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- documents
 
 def doc_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The document store fed by a stream of write requests, a new version per micro-batch."""
+    """The document store fed by a stream of write requests, of which each micro-batch rewrites the buckets it changes."""
     docs.allow_duplicate_fields(spark)
     root = new_path(spark, "doc-stream")
     store_root = f"{root}/store"
-    snapshot = spark.read.parquet(table_path(tables_dir, "doc_snapshot"))
-    tables.write_version(docs.prepare_snapshot(snapshot).withColumn("last_seq", F.lit(None).cast("long")),
-                         store_root)
+    start_state(docs.initial_state(spark.read.parquet(table_path(tables_dir, "doc_snapshot"))), store_root, docs.KEY)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        version = epoch_version(epoch)
-        if version in tables.committed_versions(spark, store_root):
-            return
-        store, actions = docs.apply_to_state(previous_version(spark, store_root, version), batch)
-        actions.write.mode("overwrite").parquet(f"{root}/actions/epoch={epoch}")
-        apply_epoch(spark, store_root, epoch, lambda _current: store)
+        def apply(current: DataFrame) -> DataFrame:
+            store, actions = docs.apply_to_state(current, batch)
+            actions.write.mode("overwrite").parquet(f"{root}/actions/epoch={epoch}")
+            return store
+
+        apply_epoch(batch, store_root, epoch, apply)
 
     def build(stream: DataFrame) -> dict[str, DataStreamWriter]:
         reqs = stream.select("seq", "op", *docs.KEY, "source")
         return {"requests": reqs.writeStream.foreachBatch(per_batch)}
 
     run_in_two_parts(spark, table_path(tables_dir, "doc_requests"), "seq", root, build)
-    return tables.read_current(spark, store_root).filter(~F.col("deleted")).select(*docs.STORE_COLUMNS)
+    return read_state(spark, store_root).filter(~F.col("deleted")).select(*docs.STORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (equal to the batch forms)

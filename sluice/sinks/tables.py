@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, root: str):
+def file_system(spark: SparkSession, root: str):
+    """The Hadoop file system of ``root``, its path there, and the JVM."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
@@ -22,7 +23,7 @@ def _fs(spark: SparkSession, root: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write completed, ascending."""
-    fs, path, jvm = _fs(spark, root)
+    fs, path, jvm = file_system(spark, root)
     if not fs.exists(path):
         return []
     out = []
@@ -47,7 +48,7 @@ def write_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; return its number."""
     spark = df.sparkSession
     versions = committed_versions(spark, root)
-    fs, path, jvm = _fs(spark, root)
+    fs, path, jvm = file_system(spark, root)
     taken = set(versions)
     if fs.exists(path):
         for status in fs.listStatus(path):
