@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import delivery, documents, quality, readings, search, streams, topics, user_functions, words
+from sluice.plans import consumer_groups, delivery, documents, quality, readings, search, streams, topics, user_functions, words
 from sluice.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -39,6 +39,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "socket_running_word_count": streams.socket_running_word_count,
     "custom_source_levels": streams.custom_source_levels,
     "consumer_group_lag": topics.consumer_group_lag,
+    "topic_resume_job": consumer_groups.topic_resume_job,
+    "topic_hourly_temperatures": topics.topic_hourly_temperatures,
     "topic_labelled_print": topics.topic_labelled_print,
     "topic_upsert_stream": topics.topic_upsert_stream,
     "udf_keyed_reduce": user_functions.udf_keyed_reduce,
