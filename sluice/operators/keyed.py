@@ -59,7 +59,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                  block_aggs: Sequence[Column],
                  block_prefix: Callable[[Window, Window], Sequence[Column]],
                  inner: Callable[[Window, Window], Sequence[Column]],
-                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK, carried: DataFrame | None = None) -> DataFrame:
     """Generic two-level ordered scan per key (see the module docstring).
 
     ``block_aggs`` are aggregations per ``(keys, block)``.  ``block_prefix``
@@ -68,6 +68,9 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     ``inner`` receives windows over a ``(key, block)`` in order (earlier rows
     only; up to and including the current row) and returns the output
     columns, which may refer to the ``block_prefix`` columns.
+
+    ``carried`` holds the totals of earlier rows that are not in ``df``: one row per
+    key with the columns of ``block_aggs``.  It joins the block table as a first block.
     """
     keys = list(keys)
     key_parts = _key_parts(df, keys)
@@ -76,6 +79,10 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                         F.coalesce(F.floor(F.col(order_cols[0]) / F.lit(block_size)).cast("long"),
                                    F.lit(0).cast("long")).alias(_BLK))
     totals = blocked.groupBy(*part_names, _BLK).agg(*block_aggs)
+    if carried is not None:
+        first_block = carried.select(*[expr.alias(name) for name, expr in _key_parts(carried, keys)],
+                                     F.lit(-(1 << 63)).alias(_BLK), *[c for c in carried.columns if c not in keys])
+        totals = totals.unionByName(first_block)
     over_blocks = Window.partitionBy(*part_names).orderBy(_BLK)
     earlier_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
     upto_block = over_blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -88,7 +95,7 @@ def blocked_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                value: Column, out_col: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                value: Column, out_col: str, block_size: int = DEFAULT_BLOCK, carried: DataFrame | None = None) -> DataFrame:
     """Inclusive running sum of ``value`` per key in order; nulls add nothing.
 
     Integral values sum as longs; other values sum as ``DECIMAL(38,18)`` and
@@ -113,12 +120,12 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         return [(total if exact else total.cast("string").cast("double")).alias(out_col)]
 
     out = blocked_scan(staged, keys, order_cols, [F.sum("_v").alias("_bsum")],
-                       prefix, inner, block_size)
+                       prefix, inner, block_size, carried)
     return out.drop("_v")
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                  out_col: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                  out_col: str, block_size: int = DEFAULT_BLOCK, carried: DataFrame | None = None) -> DataFrame:
     """1, 2, 3, ... per key in order: the number of rows so far, this one included."""
     def prefix(earlier, _upto):
         return [F.coalesce(F.sum("_bcount").over(earlier), F.lit(0)).alias("_off")]
@@ -127,11 +134,11 @@ def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         return [(F.col("_off") + F.row_number().over(upto)).cast("long").alias(out_col)]
 
     return blocked_scan(df, keys, order_cols, [F.count(F.lit(1)).alias("_bcount")],
-                        prefix, inner, block_size)
+                        prefix, inner, block_size, carried)
 
 
 def rolling_reduce(readings: DataFrame, key: str = "id", order_col: str = "seq",
-                   ts_col: str = "timestamp", block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                   ts_col: str = "timestamp", block_size: int = DEFAULT_BLOCK, carried: DataFrame | None = None) -> DataFrame:
     """Per key, the n-th reading gets timestamp = first timestamp + n - 1.
 
     This is the fold ``(acc, r) -> (r.id, acc.timestamp + 1, r.temperature)``
@@ -147,15 +154,15 @@ def rolling_reduce(readings: DataFrame, key: str = "id", order_col: str = "seq",
         return [(F.col("_first_ts") + n - F.lit(1)).cast("long").alias("_rolled")]
 
     aggs = [F.count(F.lit(1)).alias("_bcount"), F.min_by(ts_col, order_col).alias("_bfirst")]
-    out = blocked_scan(readings, [key], [order_col], aggs, prefix, inner, block_size)
+    out = blocked_scan(readings, [key], [order_col], aggs, prefix, inner, block_size, carried)
     return out.withColumn(ts_col, F.col("_rolled")).drop("_rolled").select(*readings.columns)
 
 
 def running_level(steps: DataFrame, start: float = 65.0, key: str = "sensor_id",
                   order_col: str = "step_id", step_col: str = "step",
-                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                  block_size: int = DEFAULT_BLOCK, carried: DataFrame | None = None) -> DataFrame:
     """Level = ``start`` + the sum of the non-null steps of the key so far."""
-    out = running_sum(steps, [key], [order_col], F.col(step_col), "_sum", block_size)
+    out = running_sum(steps, [key], [order_col], F.col(step_col), "_sum", block_size, carried)
     return out.withColumn("level", F.lit(start) + F.col("_sum")).drop("_sum")
 
 

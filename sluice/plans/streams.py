@@ -23,14 +23,17 @@ from sluice.plans import readings as readings_plans
 from sluice.plans import words as words_plans
 from sluice.session import new_path
 from sluice.sinks import files
+from sluice.sinks.quarantine import set_apart
 from sluice.sources.ordered import column_bounds, ordered_stream
 from sluice.sources.tables import table_path
 from sluice.streaming.runner import run_until_caught_up
-from sluice.streaming.state import rolling_reduce_state, running_count_state, running_level_state
+from sluice.streaming import scans
+from sluice.streaming.scans import continue_scan
 from sluice.streaming.state_tables import apply_epoch, read_state, start_state
 
 BATCHES_PER_PART = 2
 PRINT_CAP = 20
+START_LEVEL = 65.0
 
 
 def run_in_two_parts(spark: SparkSession, path: str, order_col: str, root: str,
@@ -60,38 +63,34 @@ def custom_source_reader(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def custom_source_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each sensor's running level from the custom source's stream of increments.
-
-    Each micro-batch's levels are kept (a replayed micro-batch rewrites its
-    own folder) and printed.
-    """
+    """Each sensor's running level from the custom source's stream of increments; all levels are printed."""
     root = new_path(spark, "custom-levels")
 
     def keep_and_print(batch: DataFrame, epoch: int) -> None:
-        kept = f"{root}/levels/epoch={epoch}"
-        batch.write.mode("overwrite").parquet(kept)
-        # Printed from what was written, so that the state functions run once.
-        files.print_records(spark.read.schema(batch.schema).parquet(kept).select(F.concat_ws(",", *batch.columns).alias("value")), "value")
+        levels = continue_scan(batch, epoch, scans.levels(START_LEVEL), root)
+        files.print_records(levels.select(F.concat_ws(",", "step_id", "sensor_id", "tick_ms", "level").alias("value")), "value")
 
     run_in_two_parts(spark, table_path(tables_dir, "level_steps"), "step_id", root,
-                     lambda s: {"levels": running_level_state(s).writeStream.outputMode("append")
-                                .foreachBatch(keep_and_print)})
-    return spark.read.parquet(f"{root}/levels").select("step_id", "sensor_id", "tick_ms", "level")
+                     lambda s: {"levels": s.writeStream.foreachBatch(keep_and_print)})
+    return spark.read.parquet(f"{root}/rows").select("step_id", "sensor_id", "tick_ms", "level")
 
 
 # ---------------------------------------------------------------- readings
 
 def rolling_reduce_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-sensor fold over a stream of reading lines, one row per reading."""
+    """The per-sensor fold over a stream of reading lines, one row per reading.
+
+    Lines that do not parse are stored with their line_id under ``lines/epoch=<n>/accepted=false``.
+    """
     root = new_path(spark, "rolling-stream")
 
-    def build(stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = stream.select("line_id", "value")
-        return {"folded": _to_files(rolling_reduce_state(rd.parse_readings(lines)), f"{root}/folded"),
-                "rejects": _to_files(rd.parse_rejects(lines), f"{root}/rejects")}
+    def fold(batch: DataFrame, epoch: int) -> None:
+        readings, _, _ = set_apart(batch, f"{root}/lines/epoch={epoch}")
+        continue_scan(readings.withColumnRenamed("line_id", "seq"), epoch, scans.folding_readings(), root)
 
-    run_in_two_parts(spark, table_path(tables_dir, "reading_lines"), "line_id", root, build)
-    return spark.read.parquet(f"{root}/folded").select("seq", "id", "timestamp", "temperature")
+    run_in_two_parts(spark, table_path(tables_dir, "reading_lines"), "line_id", root,
+                     lambda s: {"folded": rd.with_parse(s.select("line_id", "value")).writeStream.foreachBatch(fold)})
+    return spark.read.parquet(f"{root}/rows").select("seq", "id", "timestamp", "temperature")
 
 
 def sensor_route_merge_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,24 +119,17 @@ def running_word_totals_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def socket_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every token of a line stream, its word's running count so far.
 
-    The count per word is streaming state (one long per word, kept in the
-    state store and checkpointed); each micro-batch prints a capped sample
-    of ``(word,count)`` records.
+    Each micro-batch prints a capped sample of ``(word,count)`` records.
     """
     root = new_path(spark, "socket-words")
 
-    def print_and_keep(batch: DataFrame, epoch: int) -> None:
-        kept = f"{root}/counts/epoch={epoch}"
-        batch.write.mode("overwrite").parquet(kept)
-        files.console_sample(words.render_word_counts(spark.read.schema(batch.schema).parquet(kept)), PRINT_CAP)
-
-    def build(stream: DataFrame) -> dict[str, DataStreamWriter]:
-        tokens = words.tokenize(stream.select("line_id", "value"))
-        counted = running_count_state(tokens)
-        return {"counts": counted.writeStream.outputMode("append").foreachBatch(print_and_keep)}
+    def count_and_print(batch: DataFrame, epoch: int) -> None:
+        counted = continue_scan(batch, epoch, scans.counting("word", ["line_id", "pos"], "running_count"), root)
+        files.console_sample(words.render_word_counts(counted), PRINT_CAP)
 
-    run_in_two_parts(spark, table_path(tables_dir, "text_lines"), "line_id", root, build)
-    return spark.read.parquet(f"{root}/counts").select("line_id", "pos", "word", "running_count")
+    run_in_two_parts(spark, table_path(tables_dir, "text_lines"), "line_id", root,
+                     lambda s: {"counts": words.tokenize(s.select("line_id", "value")).writeStream.foreachBatch(count_and_print)})
+    return spark.read.parquet(f"{root}/rows").select("line_id", "pos", "word", "running_count")
 
 
 # ---------------------------------------------------------------- documents

@@ -85,6 +85,17 @@ def read_state(spark: SparkSession, root: str) -> DataFrame:
     return _read_buckets(spark, root, _read_manifest(spark, root, _manifests(spark, root)[-1]))
 
 
+def state_before(batch: DataFrame, root: str, epoch: int) -> DataFrame:
+    """The state of the batch's keys before ``epoch``, also when that epoch was applied already."""
+    spark = batch.sparkSession
+    manifest = _read_manifest(spark, root, max(v for v in _manifests(spark, root) if v <= epoch))
+    keys = manifest["keys"]
+    wanted = batch.select(*keys).distinct()
+    touched = [row[0] for row in wanted.select(_bucket(keys, manifest["count"])).distinct().collect()]
+    state, same = _read_buckets(spark, root, manifest, touched).alias("state"), wanted.alias("wanted")
+    return state.join(same, [F.col(f"state.{k}").eqNullSafe(F.col(f"wanted.{k}")) for k in keys], "left_semi")
+
+
 def apply_epoch(batch: DataFrame, root: str, epoch: int, step: Callable[[DataFrame], DataFrame]) -> bool:
     """Replace the state of the batch's keys by ``step(that state)``; returns False if the epoch was applied before.
 
