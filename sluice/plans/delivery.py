@@ -8,14 +8,17 @@ Targets live under the session's work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import readings as rd
-from sluice.plans.readings import accepted_readings
+from sluice.plans.readings import accepted_readings, stored_readings
 from sluice.plans.reference_sql import READINGS_CTE, java_double_sql, reading_text_sql
-from sluice.session import materialize, new_path
+from sluice.session import new_path
 from sluice.sinks import files, foreach, keyvalue, search_index, sql, tables, topic
+from sluice.sinks.quarantine import set_apart
 from sluice.sources.tables import read_table, stream_table
 from sluice.streaming.runner import run_available
 
@@ -33,20 +36,24 @@ def upsert_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql.upsert_audit(accepted_readings(spark, tables_dir), temperatures(spark, tables_dir))
 
 
-def readings_sql_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def readings_sql_upsert_job(spark: SparkSession, tables_dir: str, write: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
     """The latest-temperature table after upserting every sensor's last reading.
 
     The merged table is written as a new version of the target (one
-    transaction: readers see the old or the new version); the per-reading
-    update counts are :func:`upsert_audit`.  Merging again leaves the same
-    rows.  With a JDBC target, :func:`sluice.sinks.sql.jdbc_upsert` applies
-    the same one-row-per-sensor source in one transaction.
+    transaction: readers see the old or the new version), with the rows that each
+    reading's update changes beside it, in ``audit``.  ``write(latest, batch_id)`` also
+    updates a table elsewhere: :func:`sluice.sinks.sql.jdbc_upsert` does it in one
+    transaction, once per ``batch_id``.
     """
     root = new_path(spark, "temperatures-sql")
     tables.write_version(temperatures(spark, tables_dir), f"{root}/table")
-    readings = accepted_readings(spark, tables_dir)
-    merged = sql.merge_latest(tables.read_current(spark, f"{root}/table"), sql.latest_values(readings))
-    tables.write_version(merged, f"{root}/table")
+    readings = stored_readings(spark, tables_dir, "readings-sql-upsert")
+    target = tables.read_current(spark, f"{root}/table")
+    sql.upsert_audit(readings, target).write.parquet(f"{root}/audit")
+    latest = sql.latest_values(readings)
+    tables.write_version(sql.merge_latest(target, latest), f"{root}/table")
+    if write is not None:
+        write(latest.select(F.col("id").alias("sensor"), F.col("temperature").alias("temp")), root.rsplit("/", 1)[-1])
     return tables.read_current(spark, f"{root}/table")
 
 
@@ -59,34 +66,39 @@ def latest_temperature_table_merge(spark: SparkSession, tables_dir: str) -> Data
     return tables.read_current(spark, root)
 
 
-def readings_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def readings_hash_job(spark: SparkSession, tables_dir: str, client_factory: Callable[[], object] | None = None) -> DataFrame:
     """The temperature-text to sensor-id hash after every reading's write.
 
     The readings reduce to one value per field before anything is written,
     so replaying the input writes the same hash.  The hash is kept as a
-    table of ``(hash, field, value)`` (a key-value store takes the same rows
-    through :func:`sluice.sinks.keyvalue.write_hash`); all readings are printed
-    by the tasks that hold them.
+    table of ``(hash, field, value)``, and sent to the key-value store that
+    ``client_factory`` connects to, if given.  All readings are printed by the
+    tasks that hold them.
     """
-    readings = accepted_readings(spark, tables_dir)
+    readings = stored_readings(spark, tables_dir, "readings-hash")
     files.print_records(rd.render_records(readings), "value")
     root = new_path(spark, "hash")
     tables.write_version(keyvalue.hash_fields(readings), root)
+    if client_factory is not None:
+        keyvalue.write_hash(tables.read_current(spark, root), client_factory)
     return tables.read_current(spark, root)
 
 
-def readings_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def readings_index_job(spark: SparkSession, tables_dir: str, client_factory: Callable[[], object] | None = None) -> DataFrame:
     """One string-valued search document per reading, with a replay-safe id.
 
-    The documents are computed once, written as bulk index requests (NDJSON
-    action and source lines) for index ``sensor2``, type ``TestData``, and
-    the readings are printed; the documents themselves are returned.
+    The documents are written as bulk index requests (NDJSON action and source
+    lines) for index ``sensor2``, type ``TestData``, and sent to the index that
+    ``client_factory`` connects to, if given.  The readings are printed; the
+    documents are returned.
     """
-    readings = accepted_readings(spark, tables_dir)
+    readings = stored_readings(spark, tables_dir, "readings-index")
     doc_id = F.concat(F.lit("reading_lines-"), F.col("seq").cast("string"))
-    docs = materialize(search_index.reading_documents(readings, doc_id))
+    docs = search_index.reading_documents(readings, doc_id)
     search_index.bulk_lines(docs).write.mode("errorifexists").option("lineSep", "\n").text(
         new_path(spark, "index-bulk"))
+    if client_factory is not None:
+        search_index.send_bulk(docs, client_factory)
     files.print_records(rd.render_records(readings), "value")
     return docs
 
@@ -96,20 +108,21 @@ def readings_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Reading lines are read as a checkpointed stream; each micro-batch's
     messages are kept once (a replayed micro-batch rewrites its own folder)
-    and printed.
+    and printed.  Lines that do not parse are kept under ``lines/epoch=<n>/accepted=false``.
     """
     root = new_path(spark, "topic-kafka2sink")
-    lines = stream_table(spark, tables_dir, "reading_lines", LINE_SCHEMA)
-    rendered = rd.render_records(rd.parse_readings(lines))
+    lines = stream_table(spark, tables_dir, "reading_lines", LINE_SCHEMA).select("line_id", "value")
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        messages = topic.encode_messages(batch, topic.DEFAULT_TOPIC, keep=("seq",))
-        topic.write_message_files(messages, f"{root}/epoch={epoch}", mode="overwrite")
-        files.print_records(batch, "value")
+        readings, _, _ = set_apart(batch, f"{root}/lines/epoch={epoch}")
+        rendered = rd.render_records(readings.withColumnRenamed("line_id", "seq"))
+        topic.write_message_files(topic.encode_messages(rendered, topic.DEFAULT_TOPIC, keep=("seq",)),
+                                  f"{root}/messages/epoch={epoch}", mode="overwrite")
+        files.print_records(rendered, "value")
 
-    run_available(rendered.writeStream.foreachBatch(publish), f"{root}/_checkpoint",
+    run_available(rd.with_parse(lines).writeStream.foreachBatch(publish), f"{root}/_checkpoint",
                   f"readings-to-topic-{root[-12:]}")
-    return spark.read.parquet(root).select("seq", "topic", F.col("value").cast("string").alias("value"))
+    return spark.read.parquet(f"{root}/messages").select("seq", "topic", F.col("value").cast("string").alias("value"))
 
 
 def topic_sink_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

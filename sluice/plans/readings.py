@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import keyed, readings as rd, routing
 from sluice.plans.reference_sql import READINGS_CTE, ROLLED_CTE, parse_ctes, reading_text_sql
+from sluice.session import new_path
 from sluice.sinks.files import print_records
+from sluice.sinks.quarantine import set_apart
 from sluice.sources.tables import read_table
 
 # Tag threshold of the routing job and alert threshold of the filter job.
@@ -31,6 +33,18 @@ def accepted_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.parse_readings(reading_lines(spark, tables_dir))
 
 
+def stored_readings(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The accepted readings for ``job``, parsed once and stored.
+
+    Lines that do not parse are stored beside them, with their line_id and the rule they
+    break, and the job's output says where and how many.
+    """
+    path = new_path(spark, f"{job}-lines")
+    accepted, _, counts = set_apart(rd.with_parse(reading_lines(spark, tables_dir)), path)
+    print(f"{job}: {counts}; rejected lines in {path}/accepted=false")
+    return accepted.withColumnRenamed("line_id", "seq")
+
+
 def folded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.rolling_reduce(accepted_readings(spark, tables_dir))
 
@@ -105,7 +119,7 @@ ALERT_MAP_SQL = (f"WITH {READINGS_CTE} SELECT seq, CASE WHEN temperature > 35 AN
 
 def sensor_filter_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert messages for readings hotter than 35 degrees, each judged alone; all are printed."""
-    alerts = rd.alert_messages(accepted_readings(spark, tables_dir), ALERT_THRESHOLD)
+    alerts = rd.alert_messages(stored_readings(spark, tables_dir, "sensor-filter-alerts"), ALERT_THRESHOLD)
     print_records(alerts, "message")
     return alerts
 
@@ -194,7 +208,8 @@ CONNECT_COMAP_SQL = (f"WITH {ROLLED_CTE} SELECT seq, id, CASE WHEN tag = 'high'
 
 def sensor_route_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, fold per sensor, tag at 30 degrees, select both tags and union."""
-    return routing.route_and_merge(folded_readings(spark, tables_dir), ROUTE_THRESHOLD)
+    readings = stored_readings(spark, tables_dir, "sensor-route-merge")
+    return routing.route_and_merge(keyed.rolling_reduce(readings), ROUTE_THRESHOLD)
 
 
 SENSOR_ROUTE_MERGE_SQL = f"WITH {ROLLED_CTE} SELECT seq, id, \"timestamp\", temperature, tag FROM tagged"

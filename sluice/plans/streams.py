@@ -26,12 +26,14 @@ from sluice.sinks import files
 from sluice.sinks.quarantine import set_apart
 from sluice.sources.ordered import column_bounds, ordered_stream
 from sluice.sources.tables import table_path
-from sluice.streaming.runner import run_until_caught_up
 from sluice.streaming import scans
+from sluice.streaming.runner import run_until_caught_up
 from sluice.streaming.scans import continue_scan
 from sluice.streaming.state_tables import apply_epoch, read_state, start_state
 
 BATCHES_PER_PART = 2
+# The most that one micro-batch covers of the order column, whatever the table's size.
+LONGEST_BATCH = 20_000_000
 PRINT_CAP = 20
 START_LEVEL = 65.0
 
@@ -40,7 +42,7 @@ def run_in_two_parts(spark: SparkSession, path: str, order_col: str, root: str,
                      build: Callable[[DataFrame], dict[str, DataStreamWriter]]) -> None:
     """Run the queries ``build`` makes from the ordered stream: to the middle, then to the end."""
     low, high = column_bounds(path, order_col) or (0, 0)
-    step = max(1, (high - low + 1) // (2 * BATCHES_PER_PART))
+    step = max(1, min(LONGEST_BATCH, (high - low + 1) // (2 * BATCHES_PER_PART)))
     middle = low + (high - low) // 2
     for stop_at in (middle, None):
         stream = ordered_stream(spark, path, order_col, step=step, stop_at=stop_at)

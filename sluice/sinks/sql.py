@@ -19,6 +19,9 @@ same table.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,14 +84,36 @@ def merge_statements(table: str, staging: str, key: str = "sensor", value: str =
     ]
 
 
-def jdbc_upsert(spark: SparkSession, latest: DataFrame, url: str, table: str, staging: str,
-                properties: dict[str, str] | None = None, key: str = "sensor", value: str = "temp") -> None:
-    """Upsert one row per key into a JDBC table in one transaction.
+def ledger_statement(ledger: str, batch_id: str) -> str:
+    """Note that a batch was merged; fails if it was before, as ``batch_id`` is the ledger's key."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
+        raise ValueError(f"batch ids have letters, digits, dots, dashes and underscores only: {batch_id!r}")
+    return f"INSERT INTO {ledger} (batch_id) VALUES ('{batch_id}')"
+
+
+def merge_once(run: Callable[[str], object], was_merged: Callable[[str], bool], statements: list[str], ledger: str, batch_id: str) -> bool:
+    """Merge a staged batch inside the caller's transaction unless the ledger has it; returns whether it did.
+
+    ``run`` executes a statement and ``was_merged`` says whether a query has rows.
+    """
+    note = ledger_statement(ledger, batch_id)
+    if was_merged(f"SELECT batch_id FROM {ledger} WHERE batch_id = '{batch_id}'"):
+        return False
+    # First the note: of two runs of the same batch at once, one stops here.
+    for statement in [note, *statements]:
+        run(statement)
+    return True
+
+
+def jdbc_upsert(spark: SparkSession, latest: DataFrame, url: str, table: str, staging: str, ledger: str, batch_id: str,
+                properties: dict[str, str] | None = None, key: str = "sensor", value: str = "temp") -> bool:
+    """Upsert one row per key into a JDBC table, once per ``batch_id``; returns False for a repeated batch.
 
     ``latest`` holds one row per key (``key``, ``value``).  Rows are staged
     in parallel by the executors; the merge itself is two statements run in
-    the database.  Connection details come from the caller; there are no
-    defaults.
+    the database.  They share a transaction with a row in ``ledger``, a table whose
+    primary key is ``batch_id VARCHAR``, so a replay after a lost answer changes
+    nothing.  Connection details come from the caller; there are no defaults.
     """
     props = dict(properties or {})
     latest.select(F.col(key), F.col(value)).write.mode("overwrite").jdbc(url, staging, properties=props)
@@ -100,9 +125,10 @@ def jdbc_upsert(spark: SparkSession, latest: DataFrame, url: str, table: str, st
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        for sql in merge_statements(table, staging, key, value):
-            stmt.executeUpdate(sql)
+        merged = merge_once(stmt.executeUpdate, lambda query: stmt.executeQuery(query).next(),
+                            merge_statements(table, staging, key, value), ledger, batch_id)
         conn.commit()
+        return merged
     except Exception:
         conn.rollback()
         raise

@@ -5,7 +5,8 @@ an increasing numeric column (``line_id``, ``seq``, ``step_id``) into a
 replayable stream.  Offsets are values of that column: each micro-batch
 covers the next ``step`` of it, ``(start, start + step]``, so micro-batches
 arrive in order and a restart from the checkpoint resumes exactly after the
-last committed value.  Each micro-batch is split into ``partitions`` value
+last committed value.  Files added while a stream runs are found at its next
+micro-batch; their values must lie above those already there.  Each micro-batch is split into ``partitions`` value
 ranges that executors read in parallel with Arrow, pushing the range filter
 into the Parquet row groups.  The driver reads only footer statistics (the
 column's minimum and maximum), never table data.
@@ -35,13 +36,22 @@ def _dataset(path: str):
     return ds.dataset(path, format="parquet")
 
 
-def column_bounds(path: str, column: str) -> tuple[int, int] | None:
-    """Minimum and maximum of ``column`` from Parquet footers only."""
+def column_bounds(path: str, column: str, known: set[str] | None = None) -> tuple[int, int] | None:
+    """Minimum and maximum of ``column`` from Parquet footers only.
+
+    Files in ``known`` are left out; the others are added to it.
+    """
     low = high = None
+    known = set() if known is None else known
     for fragment in _dataset(path).get_fragments():
+        if fragment.path in known:
+            continue
+        known.add(fragment.path)
         metadata = fragment.metadata
         index = metadata.schema.to_arrow_schema().get_field_index(column)
         for rg in range(metadata.num_row_groups):
+            if not metadata.row_group(rg).num_rows:
+                continue
             stats = metadata.row_group(rg).column(index).statistics
             if stats is None or not stats.has_min_max:
                 raise ValueError(f"{path}: no statistics for {column}")
@@ -62,7 +72,8 @@ class OrderedTableReader(DataSourceStreamReader):
         self.path = options["path"]
         self.column = options["order_column"]
         self.columns = schema.fieldNames()
-        bounds = column_bounds(self.path, self.column)
+        self.known: set[str] = set()
+        bounds = column_bounds(self.path, self.column, self.known)
         self.low, self.high = bounds if bounds is not None else (0, -1)
         self.step = int(options.get("step", max(1, self.high - self.low + 1)))
         self.partitions_per_batch = int(options.get("partitions", 8))
@@ -76,6 +87,9 @@ class OrderedTableReader(DataSourceStreamReader):
         # Rate limit: each call plans one more step after the last planned
         # (or committed) position; the query replans a pending batch through
         # partitions() after a restart, which moves that position forward.
+        added = column_bounds(self.path, self.column, self.known)
+        if added is not None:
+            self.high = max(self.high, added[1])
         end = self.high if self.stop_at is None else min(self.high, self.stop_at)
         start = self.planned if self.planned is not None else self.low - 1
         self.planned = max(start, min(end, start + self.step))
@@ -95,9 +109,10 @@ class OrderedTableReader(DataSourceStreamReader):
     def read(self, partition: RangePartition):
         import pyarrow.dataset as ds
         field = ds.field(self.column)
-        table = _dataset(self.path).to_table(columns=self.columns,
-                                             filter=(field > partition.low) & (field <= partition.high))
-        yield from table.to_batches()
+        wanted = (field > partition.low) & (field <= partition.high)
+        for batch in _dataset(self.path).to_batches(columns=self.columns, filter=wanted):
+            if batch.num_rows:
+                yield batch
 
     def commit(self, end: dict) -> None:
         # Never plan below what the query has committed.

@@ -1,7 +1,7 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""A user's keyed fold on a stream, with ``applyInPandasWithState``.
 
-Streams reject ordered windows, so the rolling operators keep their state
-per key across micro-batches instead.  A key's rows of one micro-batch reach
+Its function need not be associative, so a key's rows can't be split as in
+:mod:`sluice.streaming.scans`.  A key's rows of one micro-batch reach
 the function in one or more Arrow chunks and in no particular order; they
 are gathered and sorted by the ordering column first.  The state is one
 small record per key and never expires unless the caller asks.
@@ -14,16 +14,12 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_EXACT = Context(prec=80)
-_SCALE = Decimal(1).scaleb(-18)
-
 
 def _gather(frames: Iterator[pd.DataFrame], order_col: str) -> pd.DataFrame:
     parts = list(frames)
@@ -31,85 +27,6 @@ def _gather(frames: Iterator[pd.DataFrame], order_col: str) -> pd.DataFrame:
     return frame.sort_values(order_col, kind="stable").reset_index(drop=True)
 
 
-def rolling_reduce_state(readings: DataFrame, key: str = "id", order_col: str = "seq",
-                         ts_col: str = "timestamp") -> DataFrame:
-    """Streaming form of :func:`sluice.operators.keyed.rolling_reduce`.
-
-    State per key: the first timestamp and the number of readings so far.
-    One output row per reading.
-    """
-    # Arrow turns NaN from pandas into null, so NaN travels as a flag.
-    out_schema = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE, _nan BOOLEAN"
-
-    def fold(key_values, frames, state: GroupState):
-        rows = _gather(frames, order_col)
-        if state.exists:
-            first_ts, count = state.get
-        else:
-            first_ts, count = int(rows[ts_col].iloc[0]), 0
-        n = count + pd.RangeIndex(1, len(rows) + 1).to_numpy()
-        state.update((first_ts, int(count + len(rows))))
-        yield pd.DataFrame({"seq": rows[order_col].astype("int64"), "id": rows[key],
-                            "timestamp": first_ts + n - 1, "temperature": rows["temperature"],
-                            "_nan": rows["temperature"].isna()})
-
-    folded = readings.groupBy(key).applyInPandasWithState(
-        fold, out_schema, "first_ts BIGINT, n BIGINT", "append", GroupStateTimeout.NoTimeout)
-    nan = F.lit(float("nan")).cast("double")
-    return folded.select("seq", "id", "timestamp",
-                         F.when(F.col("_nan"), nan).otherwise(F.col("temperature")).alias("temperature"))
-
-
-def running_level_state(steps: DataFrame, start: float = 65.0, key: str = "sensor_id",
-                        order_col: str = "step_id", step_col: str = "step") -> DataFrame:
-    """Streaming form of :func:`sluice.operators.keyed.running_level`.
-
-    State per key: the sum of steps so far as decimal text.  Steps are
-    taken as ``DECIMAL(38,18)`` the way the batch form casts them, so the
-    levels equal the batch form whatever the micro-batch boundaries.
-    """
-    out_schema = f"{order_col} BIGINT, {key} STRING, tick_ms BIGINT, level DOUBLE"
-
-    def fold(key_values, frames, state: GroupState):
-        rows = _gather(frames, order_col)
-        total = Decimal(state.get[0]) if state.exists else Decimal(0)
-        levels = []
-        for step in rows[step_col].tolist():
-            if step is not None and step == step:
-                total = _EXACT.add(total, Decimal(repr(step)).quantize(_SCALE, rounding=ROUND_HALF_UP))
-            levels.append(start + float(total))
-        state.update((str(total),))
-        yield pd.DataFrame({order_col: rows[order_col].astype("int64"), key: rows[key],
-                            "tick_ms": rows["tick_ms"].astype("int64"), "level": levels})
-
-    return steps.groupBy(key).applyInPandasWithState(
-        fold, out_schema, "total STRING", "append", GroupStateTimeout.NoTimeout)
-
-
-def running_count_state(tokens: DataFrame, key: str = "word",
-                        order_cols: tuple[str, ...] = ("line_id", "pos")) -> DataFrame:
-    """Streaming form of a running count per key: 1, 2, 3, ... in order.
-
-    State per key: the number of rows seen so far.  A key's rows of one
-    micro-batch are numbered after that count in ``order_cols`` order, so a
-    hot key costs one task per micro-batch, bounded by the micro-batch size.
-    """
-    cols = list(order_cols)
-    out_schema = f"{cols[0]} BIGINT, {cols[1]} INT, {key} STRING, running_count BIGINT"
-
-    def count(key_values, frames, state: GroupState):
-        parts = list(frames)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        rows = rows.sort_values(cols, kind="stable").reset_index(drop=True)
-        seen = state.get[0] if state.exists else 0
-        state.update((int(seen + len(rows)),))
-        yield pd.DataFrame({cols[0]: rows[cols[0]].astype("int64"), cols[1]: rows[cols[1]].astype("int32"),
-                            key: rows[key], "running_count": seen + pd.RangeIndex(1, len(rows) + 1).to_numpy()})
-
-    return tokens.groupBy(key).applyInPandasWithState(
-        count, out_schema, "seen BIGINT", "append", GroupStateTimeout.NoTimeout)
-
-
 def keyed_fold_state(df: DataFrame, key: str, order_col: str, fold, out_schema: str,
                      out_col: str = "value") -> DataFrame:
     """Streaming form of :func:`sluice.operators.keyed.keyed_fold`.

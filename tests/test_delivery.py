@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
+import duckdb
 import pytest
 
 from sluice.plans import delivery as plans
@@ -136,7 +138,6 @@ def test_user_sink_closes_on_error(spark):
 
 
 def test_merge_statements_match_set_based_merge(spark):
-    import duckdb
     # Made-up target rows: a sensor stored twice, a null temperature, an untouched sensor.
     target_rows = [("s1", 1.0), ("s1", 2.0), ("s2", None), ("s9", 9.0)]
     latest_rows = [("s1", 11.0), ("s3", 4.0), ("s2", 7.5)]
@@ -154,6 +155,57 @@ def test_merge_statements_match_set_based_merge(spark):
     assert merged_in_db == merged
 
 
+def test_batches_merge_once_per_id():
+    con = duckdb.connect()
+    con.execute('CREATE TABLE temperatures ("sensor" VARCHAR, "temp" DOUBLE)')
+    con.execute('CREATE TABLE staging ("sensor" VARCHAR, "temp" DOUBLE)')
+    con.execute("CREATE TABLE merged (batch_id VARCHAR PRIMARY KEY)")
+
+    def upsert(batch_id: str, temp: float, fail: bool = False) -> bool:
+        con.execute("DELETE FROM staging")
+        con.execute("INSERT INTO staging VALUES ('s1', ?)", [temp])
+        statements = sql.merge_statements("temperatures", "staging") + ["SELECT no_such_column"] * fail
+        con.execute("BEGIN")
+        try:
+            merged = sql.merge_once(con.execute, lambda query: bool(con.execute(query).fetchall()), statements, "merged", batch_id)
+            con.execute("COMMIT")
+            return merged
+        except duckdb.Error:
+            con.execute("ROLLBACK")
+            raise
+
+    with pytest.raises(duckdb.Error):
+        upsert("a-1", 1.0, fail=True)
+    assert con.execute("SELECT * FROM temperatures").fetchall() == con.execute("SELECT * FROM merged").fetchall() == []
+    assert upsert("a-1", 1.0) and upsert("a-2", 2.0)
+    # A late replay of the first batch must not bring its temperature back.
+    assert not upsert("a-1", 1.0)
+    assert con.execute("SELECT * FROM temperatures").fetchall() == [("s1", 2.0)]
+    with pytest.raises(ValueError, match="batch ids"):
+        upsert("a'; --", 3.0)
+
+
+def test_jobs_write_to_their_targets_and_store_rejects(spark, sf_tiny, capsys):
+    client, sent = recording_client_class(), new_path(spark, "job-hash")
+    want = {r.field: r.value for r in plans.readings_hash_job(spark, sf_tiny, lambda: client(sent)).collect()}
+    assert {k: v for message in _sent(sent) for k, v in message["mapping"].items()} == want
+    sent = new_path(spark, "job-index")
+    docs = plans.readings_index_job(spark, sf_tiny, lambda: client(sent))
+    assert sum(message["bulk"].count('"_id"') for message in _sent(sent)) == docs.count()
+    written = {}
+    table = plans.readings_sql_upsert_job(spark, sf_tiny, lambda latest, batch: written.update({r.sensor: r.temp for r in latest.collect()}))
+    assert written and written.items() <= {r.sensor: r.temp for r in table.where("not isnan(temp)").collect()}.items() | {
+        (k, v) for k, v in written.items() if v != v}
+    reading_plans.sensor_filter_alerts(spark, sf_tiny)
+    reading_plans.sensor_route_merge(spark, sf_tiny)
+    folders = re.findall(r"rejected lines in (\S+)/accepted=false", capsys.readouterr().out)
+    rejects = {(r.line_id, r.value, r.reason) for r in reading_plans.parse_rejects(spark, sf_tiny).collect()}
+    assert len(folders) == 5 and rejects
+    for folder in folders:
+        kept = spark.read.parquet(folder).where("not accepted").select("line_id", "value", "reason")
+        assert {tuple(r) for r in kept.collect()} == rejects
+
+
 def test_key_by_name_or_position(spark):
     from sluice.operators import keyed
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "seq long, id string")

@@ -35,6 +35,26 @@ def test_custom_source_replays_after_stop(spark, sf_small):
     assert len(ids) == len(set(ids)) == spark.read.parquet(path).count()
 
 
+def test_rows_added_to_a_running_stream_arrive_once(spark):
+    path, root = new_path(spark, "growing"), new_path(spark, "growing-out")
+
+    def add(first: int, last: int) -> None:
+        spark.range(first, last).repartition(2).write.mode("append").parquet(path)
+
+    add(0, 100)
+    query = (ordered_stream(spark, path, "id", step=30).writeStream.format("parquet").option("path", f"{root}/rows")
+             .option("checkpointLocation", f"{root}/_checkpoint").start())
+    try:
+        query.processAllAvailable()
+        add(100, 250)
+        query.processAllAvailable()
+        add(250, 251)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.id for r in spark.read.parquet(f"{root}/rows").collect()) == list(range(251))
+
+
 def test_levels_stream_equals_batch(spark, sf_small):
     got = {r.step_id: r.level for r in streams.custom_source_levels(spark, sf_small).collect()}
     want = {r.step_id: r.level for r in readings.running_level(spark, sf_small).collect()}
