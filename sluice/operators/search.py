@@ -32,7 +32,6 @@ from sluice.operators.documents import json_object
 from sluice.session import materialize
 
 CORPUS_KEY = ["doc_index", "doc_type"]
-TOP_K_BUCKETS = 32
 
 
 def request_terms(requests: DataFrame) -> DataFrame:
@@ -93,20 +92,16 @@ def total_hits(matches: DataFrame, requests: DataFrame) -> DataFrame:
             .select("request_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits")))
 
 
-def top_k(matches: DataFrame, buckets: int = TOP_K_BUCKETS) -> DataFrame:
+def top_k(matches: DataFrame, largest: int) -> DataFrame:
     """The first ``size`` matches per request by score desc, doc_id asc, with ``rank``.
 
-    Phase 1 ranks inside ``(request_id, bucket)`` and keeps ``size`` rows per
-    bucket; phase 2 ranks the survivors per request.  Every row of the true
-    top page survives phase 1, so the result is exact.
+    ``largest`` is the largest ``size`` of all requests.  As a fixed limit it lets
+    every task drop all but its best ``largest`` matches of a request before they
+    are brought together.
     """
     order = [F.col("score").desc(), F.col("doc_id").asc()]
-    bucketed = matches.withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-    local = bucketed.withColumn("_r", F.row_number().over(
-        Window.partitionBy("request_id", "_bucket").orderBy(*order)))
-    survivors = local.filter(F.col("_r") <= F.col("size")).drop("_r", "_bucket")
-    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
-    return ranked.filter(F.col("rank") <= F.col("size"))
+    ranked = matches.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
+    return ranked.filter((F.col("rank") <= F.lit(largest)) & (F.col("rank") <= F.col("size")))
 
 
 def with_sources(page: DataFrame, store: DataFrame) -> DataFrame:

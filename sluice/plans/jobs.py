@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import consumer_groups, delivery, documents, quality, readings, search, streams, topics, user_functions, words
+from sluice.plans import consumer_groups, delivery, documents, quality, readings, search, sensors, streams, topics, user_functions, words
 from sluice.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -44,6 +44,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "topic_labelled_print": topics.topic_labelled_print,
     "topic_upsert_stream": topics.topic_upsert_stream,
     "udf_keyed_reduce": user_functions.udf_keyed_reduce,
+    "sensor_outages": sensors.sensor_outages,
+    "sensor_outlier_readings": sensors.sensor_outlier_readings,
+    "lab_plant_comparison": sensors.lab_plant_comparison,
+    "readings_archive_job": sensors.readings_archive_job,
     "late_reading_report": quality.late_reading_report,
     "retried_readings": quality.retried_readings,
 }

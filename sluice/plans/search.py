@@ -50,8 +50,9 @@ def search_total_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best page of every request, ranked, with the stored sources."""
-    matches, _, docs = _matches(spark, tables_dir)
-    return search.with_sources(search.top_k(matches), docs)
+    matches, reqs, docs = _matches(spark, tables_dir)
+    largest = reqs.agg(F.max("size")).first()[0] or 0
+    return search.with_sources(search.top_k(matches, largest), docs)
 
 
 def search_single_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def search_single_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     "request_id long, doc_index string, doc_type string, field string, "
                                     "query_text string, size int")
     matches = search.search_match(docs, request)
-    page = search.top_k(matches).select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+    page = search.top_k(matches, SINGLE_QUERY["size"]).select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
     totals = search.total_hits(matches, request).withColumnRenamed("hits", "total")
     return (totals.join(page, "request_id", "left")
             .select("rank", "doc_id", "score", "total"))

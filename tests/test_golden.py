@@ -105,7 +105,7 @@ def test_edge_cases(spark):
                                  "request_id long, doc_index string, doc_type string, field string, "
                                  "query_text string, size int")
     matches = search.search_match(store, reqs)
-    page = [r.doc_id for r in search.top_k(matches).orderBy("rank").collect()]
+    page = [r.doc_id for r in search.top_k(matches, 10).orderBy("rank").collect()]
     assert page == sorted(f"{i}" for i in range(12))[:10]
     assert search.total_hits(matches, reqs).collect()[0].hits == 12
 

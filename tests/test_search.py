@@ -94,11 +94,11 @@ def test_single_query(spark, sf_small, expected):
         assert all(r.total == len(scores) for r in rows)
 
 
-def test_top_k_ties_and_buckets(spark):
+def test_top_k_ties(spark):
     from sluice.operators import search
     # Made-up matches: 30 equal scores, page size 10; the 10 smallest ids win.
     rows = [(1, f"{i}", 1.0, 10, "i", "t") for i in range(30)]
     matches = spark.createDataFrame(rows, "request_id long, doc_id string, score double, size int, "
                                           "doc_index string, doc_type string")
-    page = search.top_k(matches, buckets=4).orderBy("rank").collect()
+    page = search.top_k(matches, 10).orderBy("rank").collect()
     assert [r.doc_id for r in page] == sorted(f"{i}" for i in range(30))[:10]
