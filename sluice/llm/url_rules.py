@@ -85,10 +85,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     known = known.select(F.explode(reached).alias("range"), "key", "host", "path", "verdict", F.lit(False).alias("is_url"))
     both = urls.withColumn("range", first_range(F.col("place"))).drop("place").unionByName(known, allowMissingColumns=True)
     dealt = both.repartition(max(1, len(cuts) + 1), "range").sortWithinPartitions("range", "key", "is_url")
-    page_type = pages.schema["page_id"].dataType.simpleString()
-    judged = dealt.select("key", "is_url", "host", "path", "verdict", "page_id").mapInPandas(
-        sweep, f"page_id {page_type}, host string, path string, rule string, verdict string")
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(DEFAULT_VERDICT)))
+    # Ids pass as text: rules have none, and pandas would turn the others into doubles.
+    judged = dealt.select("key", "is_url", "host", "path", "verdict", F.col("page_id").cast("string")).mapInPandas(
+        sweep, "page_id string, host string, path string, rule string, verdict string")
+    return judged.select(F.col("page_id").cast(pages.schema["page_id"].dataType), "host", "path", "rule",
+                         F.coalesce("verdict", F.lit(DEFAULT_VERDICT)).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

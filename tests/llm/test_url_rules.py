@@ -40,3 +40,11 @@ def test_equals_brute_force(spark, monkeypatch, per_range):
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert u.judge_urls(pages, spark.createDataFrame(u.RULES, "host string, path string, verdict string")).collect() == []
+
+
+def test_large_and_missing_ids_are_kept(spark):
+    ids = [2**60 + 1, 2**63 - 1, -(2**60) - 1, None, 3]
+    pages = spark.createDataFrame([(k, "http://a.net/") for k in ids], "page_id long, url string")
+    rows = u.judge_urls(pages, spark.createDataFrame(u.RULES, "host string, path string, verdict string"))
+    assert rows.schema["page_id"].dataType.simpleString() == "bigint"
+    assert sorted((r.page_id for r in rows.collect()), key=str) == sorted(ids, key=str)
