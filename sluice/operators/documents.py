@@ -150,6 +150,12 @@ def request_outcomes(snapshot: DataFrame, requests: DataFrame, block_size: int =
     return _actions(prepare_snapshot(snapshot), requests, block_size).select(*ACTION_COLUMNS)
 
 
+def successful_requests(snapshot: DataFrame, requests: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(KEY, version, seq, op, object)`` of the requests that did not fail, with the version each one made."""
+    return (_actions(prepare_snapshot(snapshot), requests, block_size).where("not failed")
+            .select(*KEY, "version", "seq", "op", F.col("_obj").alias("object")))
+
+
 def live_documents(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
     """``KEY`` of the documents that exist after a request log.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import documents as docs
+from sluice.operators.history import document_history
 from sluice.operators.quality import nearby_repeats
 from sluice.session import new_path
 from sluice.sinks import tables
@@ -60,6 +61,13 @@ def write_session(spark: SparkSession, snapshot_rows: DataFrame, log: DataFrame,
     return current.filter(~F.col("deleted")).select(*docs.STORE_COLUMNS)
 
 
+def document_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each stored document went through, stored as a table, to look the store up as of any request."""
+    path = new_path(spark, "document-history")
+    document_history(snapshot(spark, tables_dir), requests(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def document_request_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the whole request log and deliver the resulting document store (a new table version)."""
     return write_session(spark, snapshot(spark, tables_dir), requests(spark, tables_dir), "document-store")

@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "readings_index_job": delivery.readings_index_job,
     "readings_to_topic_job": delivery.readings_to_topic_job,
     "document_request_session": documents.document_request_session,
+    "document_history_job": documents.document_history_job,
     "doc_bulk_report": documents.doc_bulk_report,
     "search_top_k": search.search_top_k,
     "topic_relay_job": topics.topic_relay_job,
