@@ -3,8 +3,9 @@
 A double prints in the JVM's ``Double.toString`` form: the shortest decimal
 that reads back to the same value, at least one fractional digit, scientific
 notation below 10^-3 and from 10^7 (``35.0``, ``1.0E7``, ``NaN``, ``-0.0``).
-Spark's string cast produces exactly that form, so rendering stays a
-JVM-side expression inside whole-stage code generation.
+Spark's string cast produces that form but for some numbers of 16 digits or more, for
+which older JVMs overlook a shorter one; rendering stays a JVM-side expression inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -14,8 +15,16 @@ from pyspark.sql import functions as F
 
 
 def double_text(col: Column) -> Column:
-    """The JVM text form of a double."""
-    return col.cast("double").cast("string")
+    """The JVM text form of a double, with the fewest digits that read back to it."""
+    number = col.cast("double")
+    text = number.cast("string")
+    shorter = []
+    for decimals in (14, 15, 16):
+        rounded = F.regexp_replace(F.format_string(f"%.{decimals}e", number), r"(\.[0-9]+?)0*e([+-])0*([0-9]+)$", "$1E$2$3")
+        rounded = F.replace(rounded, F.lit("E+"), F.lit("E"))
+        shorter.append(F.when(rounded.try_cast("double") == number, rounded))
+    scientific = (F.abs(number) >= 1e7) | (F.abs(number) < 1e-3)
+    return F.when(scientific & text.rlike(r"^-?[0-9]\.[0-9]{15,}E"), F.coalesce(*shorter, text)).otherwise(text)
 
 
 def reading_text(id_col: Column, ts_col: Column, temp_col: Column) -> Column:

@@ -125,3 +125,11 @@ def test_one_pass_forms_equal_branch_unions(spark, sf_small):
         map(str, routing.connect_comap(routing.warning_projection(high), low).collect()))
     both = spark.createDataFrame([(1, ["a", "b"]), (2, ["b"]), (3, [])], "seq long, tags array<string>")
     assert sorted(r.seq for r in routing.union_of_selections(both, ["a", "b"]).collect()) == [1, 1, 2]
+
+
+def test_numbers_print_with_the_fewest_digits(spark):
+    from sluice.functions.render import double_text
+    # The first two are numbers for which some JVMs print a digit too many.
+    texts = ["-6.20365445455555E17", "1.1744623489347198E17", "0.002", "4.9E-324", "1.0E7", "9999999.5", "-0.0", "NaN", "Infinity"]
+    numbers = spark.createDataFrame([(k, float(t)) for k, t in enumerate(texts)], "k int, x double").coalesce(1)
+    assert [r.t for r in numbers.select("k", double_text(numbers.x).alias("t")).orderBy("k").collect()] == texts
