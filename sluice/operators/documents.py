@@ -213,7 +213,10 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
     # Outcomes feed the store, the patches and the report: compute them once.
     acts = materialize(_actions(snap, requests, block_size))
 
+    after_reset = F.col("_final_reset_seq").isNull() | (F.col("seq") > F.col("_final_reset_seq"))
+    patches_last = (F.col("op") == F.lit("update")) & ~F.col("failed") & after_reset
     per_doc = acts.groupBy(*KEY).agg(
+        F.max(patches_last).alias("_patched"),
         F.max_by(F.struct(F.col("op").alias("op"), F.col("_obj").alias("obj")),
                  F.when(F.col("_reset"), F.col("seq"))).alias("_last_reset"),
         F.max(F.when(F.col("_reset"), F.col("seq"))).alias("_last_reset_seq"),
@@ -225,15 +228,13 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
         F.col("_last_reset.op") == F.lit("index"))
     live = (per_doc.filter(present)
             .join(snap.select(*KEY, F.col("source").alias("_snap_source")), KEY, "left")
-            .select(*KEY, "last_seq",
+            .select(*KEY, "last_seq", "_patched",
                     (F.coalesce(F.col("_v0"), F.lit(0)) + F.col("_n_ok")).alias("version"),
                     F.when(F.col("_last_reset_seq").isNull(), json_object(F.col("_snap_source")))
                     .otherwise(F.col("_last_reset.obj")).alias("_base")))
-    after_reset = F.col("_final_reset_seq").isNull() | (F.col("seq") > F.col("_final_reset_seq"))
-    patches = acts.filter((F.col("op") == F.lit("update")) & ~F.col("failed") & after_reset)
+    patches = acts.filter(patches_last)
     # Only patched documents are taken apart; the others keep their last whole object.
-    patched = live.select(*KEY, "_base").join(patches.select(*KEY), KEY, "left_semi")
-    merged = merge_patches(patched, patches.select(*KEY, "seq", "_obj"))
+    merged = merge_patches(live.filter("_patched").select(*KEY, "_base"), patches.select(*KEY, "seq", "_obj"))
     touched = (live.join(merged, KEY, "left")
                .select(*KEY, "version", object_text(F.coalesce("_merged", "_base")).alias("source"), "last_seq"))
     untouched = (snap.join(per_doc.select(*KEY), KEY, "left_anti")
