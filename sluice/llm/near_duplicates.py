@@ -7,10 +7,13 @@
 3. A maximum-likelihood estimate from both sketches drops hopeless pairs.
 4. The rest is confirmed on the full sets; links join into components.
 
-Candidates come in rounds.  First every member of a bucket meets one random
-centre of that bucket; this joins large groups of copies at linear cost.  Members
-still in different components then meet more centres, and in the last round all
-others of their bucket, so no candidate link between components is left untested.
+Candidates come in two rounds, both linear in the size of a group of near copies.
+First every member of a bucket meets two members of it: the one most like the
+others and the smallest.  A link between two members that share nothing outside
+the smallest is settled by that, as both are then linked with it.  So in the
+second round a member that is still apart looks for partners only through
+shingles that the centre it met lacks, rarest first and as many as the missing
+overlap demands.  No link between members of one bucket is left out.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
@@ -29,15 +32,15 @@ from sluice.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
+# Documents at the threshold share no band in 5 of a million cases.
 BANDS = 32
-BAND_REGISTERS = 5
+BAND_REGISTERS = 4
 REGISTERS = BANDS * BAND_REGISTERS
 # Registers grow with log_SPACING of a set's size; RATE shifts them so that small sets do not reach 0.
 SPACING = 1.001
 RATE = 20.0
 LARGEST_REGISTER = 2**16 - 1
-FURTHER_CENTRES = 6
-# An estimate has a standard deviation of at most 0.04; pairs this far below the threshold cannot be links.
+# An estimate has a standard deviation of at most 0.05; pairs this far below the threshold cannot be links.
 ESTIMATE_MARGIN = 0.2
 MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (REGISTERS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -129,33 +132,56 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
             .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * SIMILARITY_PERCENT).select("a", "b"))
 
 
-def _open_buckets(buckets: DataFrame) -> DataFrame:
-    """The buckets that still hold members of different components."""
-    mixed = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return buckets.join(mixed, "key", "left_semi")
+def _with_centres(buckets: DataFrame) -> DataFrame:
+    """Set ``central``, the member that shares most buckets with most others, ``smallest`` and its size ``least``."""
+    weights = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
+    centres = buckets.join(weights, "id").groupBy("key").agg(
+        F.max(F.struct("weight", "id")).alias("central"), F.min(F.struct("n_shingles", "id")).alias("smallest"))
+    return buckets.join(centres.select("key", F.col("central.id").alias("central"), F.col("smallest.id").alias("smallest"),
+                                       F.col("smallest.n_shingles").alias("least")), "key")
 
 
-def _with_common_part(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Set ``common``: how many shingles of a member any other member of these buckets has.
+def _centre_pairs(buckets: DataFrame) -> DataFrame:
+    return (buckets.select("id", F.explode(F.array("central", "smallest")).alias("centre")).where("id != centre")
+            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
-    A link shares 3/4 of either set, so members with a smaller common part have none left.
-    """
-    present = sets.join(buckets.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    own = (present.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("id")).where("sets = 1")
-           .groupBy("id").agg(F.count("*").alias("own")))
-    return (buckets.drop("common").join(own, "id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-            .drop("own").where(f"100 * common >= {SIMILARITY_PERCENT} * n_shingles"))
 
+def _remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different components that may be linked although a centre did not join them.
 
-def _bucket_pairs(buckets: DataFrame, centre_round: int) -> DataFrame:
-    """Distinct pairs of a member and a centre of one bucket that are in different components and may be linked."""
-    columns = ["id", "component", "common", "n_shingles"]
-    members = buckets.select("key", *(F.col(c).alias(f"m_{c}") for c in columns))
-    centres = buckets.where(F.col("round") == centre_round).select("key", *(F.col(c).alias(f"c_{c}") for c in columns))
-    enough = (F.least("m_common", "c_common") * (100 + SIMILARITY_PERCENT)
-              >= (F.col("m_n_shingles") + F.col("c_n_shingles")) * SIMILARITY_PERCENT)
-    return (members.join(centres, "key").where("m_component != c_component").where(enough)
-            .select(F.least("m_id", "c_id").alias("a"), F.greatest("m_id", "c_id").alias("b")).distinct())
+    Two linked sets a and b share at least 3/7 of |a| + |b|.  What a centre m has of a falls
+    short of that by ``need`` for every b in the bucket, so b holds ``need`` or more of the
+    shingles in a but not in m.  Of p such shingles any p - need + 1 include one of b's.
+    """
+    labels = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = components.select(F.col("id").alias("smallest"), F.col("component").alias("main"))
+    labels = labels.join(main, "smallest", "left").withColumn("apart", F.expr("component != coalesce(main, smallest)"))
+    labels = materialize(labels.select("key", "id", "n_shingles", "members", "component", "central", "smallest", "least", "apart"))
+    apart = labels.where("apart").groupBy("id", "component", "n_shingles").agg(
+        F.min(F.struct("least", "smallest")).alias("low"), F.max(F.struct("members", "central")).alias("high"))
+    apart = apart.select("id", "component", "n_shingles", "low.least", "low.smallest", "high.central").join(sets, "id")
+    for centre in ("smallest", "central"):
+        apart = apart.join(sets.select(F.col("id").alias(centre), F.col("shingles").alias(f"set_{centre}")), centre)
+        rest = F.array_except("shingles", f"set_{centre}")
+        demanded = F.expr(f"((n_shingles + least) * {SIMILARITY_PERCENT} + {99 + SIMILARITY_PERCENT}) div {100 + SIMILARITY_PERCENT}")
+        apart = apart.withColumn(f"by_{centre}", F.struct(
+            (demanded - F.col("n_shingles") + F.size(rest)).alias("need"), rest.alias("rest"))).drop(f"set_{centre}")
+    chosen = F.when(F.col("by_central.need") > 0, F.col("by_central")).otherwise(F.col("by_smallest"))
+    apart = materialize(apart.select("id", "component", chosen.alias("by")).select("id", "component", "by.*"))
+
+    wanted = apart.select("id", "component", "need", F.explode("rest").alias("shingle"))
+    partners = labels.join(labels.where("apart").select("key").distinct(), "key", "left_semi").select("id", "component").distinct()
+    holders = sets.join(partners, "id").select(F.col("id").alias("holder"), F.col("component").alias("other"),
+                                               F.explode("shingles").alias("shingle"))
+    mixed = (holders.join(wanted.select("shingle").distinct(), "shingle", "left_semi").groupBy("shingle")
+             .agg(F.count("*").alias("holders"), F.min("other").alias("low"), F.max("other").alias("high"))
+             .where("low < high").select("shingle", "holders"))
+    document = Window.partitionBy("id")
+    probes = materialize(
+        wanted.join(mixed, "shingle").withColumn("place", F.row_number().over(document.orderBy("holders", "shingle")))
+        .withColumn("found", F.count("*").over(document)).where("place <= found - need + 1").select("id", "component", "shingle"))
+    return (probes.join(holders, "shingle").where("component != other")
+            .select(F.least("id", "holder").alias("a"), F.greatest("id", "holder").alias("b")).distinct())
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -180,26 +206,17 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     width = 2 * BAND_REGISTERS
     bands = classes.select("id", "n_shingles", F.explode(F.array(*(
         F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(BANDS)))).alias("key"))
-    shared = (bands.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("key", "id"), "id")).alias("drawn"))
-              .where("members > 1"))
-    # The round in which a member is a centre: one member first, then a few, then the rest.
-    draw = F.pmod(F.xxhash64("id", "key"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("members")
-    buckets = materialize(bands.join(shared, "key").select(
-        "key", "id", "n_shingles", F.col("n_shingles").alias("common"),
-        F.when(F.col("id") == F.col("drawn.id"), 0).when(draw < FURTHER_CENTRES, 1).otherwise(2).alias("round")))
+    shared = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = materialize(_with_centres(materialize(bands.join(shared, "key"))))
     sets = docs.select(F.col("doc_id").alias("id"), "text").join(buckets.select("id").distinct(), "id", "left_semi")
     set_path = new_path(spark, "shingles")
     sets.mapInArrow(_set_batches, "id long, shingles array<long>").write.parquet(set_path)
     sets = spark.read.parquet(set_path)
 
-    components = spark.createDataFrame([], "id long, component long")
-    for centre_round in range(3):
-        buckets = _open_buckets(buckets.drop("component").join(components, "id", "left").withColumn(
-            "component", F.coalesce("component", "id")))
-        buckets = materialize(buckets if centre_round == 0 else _with_common_part(buckets, sets))
-        links = _confirmed(_bucket_pairs(buckets, centre_round), classes, sets)
-        joined = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        components = materialize(connected_components(joined.union(links)))
+    components = materialize(connected_components(_confirmed(_centre_pairs(buckets), classes, sets)))
+    links = _confirmed(_remaining_pairs(buckets, components, sets), classes, sets)
+    joined = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    components = connected_components(joined.union(links))
 
     labelled = classes.join(components, "id", "left").select(*copies, F.coalesce("component", "id").alias("component_id"))
     return (sketches.drop("registers").join(labelled, copies, "left")
