@@ -11,9 +11,9 @@ Candidates come in two rounds, both linear in the size of a group of near copies
 First every member of a bucket meets two members of it: the one most like the
 others and the smallest.  A link between two members that share nothing outside
 the smallest is settled by that, as both are then linked with it.  So in the
-second round a member that is still apart looks for partners only through
-shingles that the centre it met lacks, rarest first and as many as the missing
-overlap demands.  No link between members of one bucket is left out.
+second round a member that is still apart looks for partners only through its
+rarest shingles, as many as the overlap that a link demands leaves open.
+No link between members of one bucket is left out.
 """
 
 from __future__ import annotations
@@ -133,55 +133,48 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
 
 
 def _with_centres(buckets: DataFrame) -> DataFrame:
-    """Set ``central``, the member that shares most buckets with most others, ``smallest`` and its size ``least``."""
+    """Set ``weight``, how often a member meets others, and per bucket ``central``, the heaviest member, and ``smallest``."""
     weights = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
-    centres = buckets.join(weights, "id").groupBy("key").agg(
-        F.max(F.struct("weight", "id")).alias("central"), F.min(F.struct("n_shingles", "id")).alias("smallest"))
-    return buckets.join(centres.select("key", F.col("central.id").alias("central"), F.col("smallest.id").alias("smallest"),
-                                       F.col("smallest.n_shingles").alias("least")), "key")
+    buckets = buckets.join(weights, "id")
+    centres = buckets.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("central"), F.min(F.struct("n_shingles", "id")).alias("smallest"))
+    return buckets.join(centres.select("key", F.col("central.id").alias("central"), "smallest"), "key").select(
+        "key", "id", "n_shingles", "weight", "central", "smallest")
 
 
 def _centre_pairs(buckets: DataFrame) -> DataFrame:
-    return (buckets.select("id", F.explode(F.array("central", "smallest")).alias("centre")).where("id != centre")
+    return (buckets.select("id", F.explode(F.array("central", "smallest.id")).alias("centre")).where("id != centre")
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
 def _remaining_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different components that may be linked although a centre did not join them.
+    """Pairs of different components that may be linked although no centre joined them.
 
-    Two linked sets a and b share at least 3/7 of |a| + |b|.  What a centre m has of a falls
-    short of that by ``need`` for every b in the bucket, so b holds ``need`` or more of the
-    shingles in a but not in m.  Of p such shingles any p - need + 1 include one of b's.
+    Of two such members of a bucket, one at least is outside the bucket's main component; that
+    one searches.  Two linked sets a and b share at least 3/7 of |a| + |b|.  If ``found`` of a's
+    shingles occur elsewhere, the rarest found - 3/7 (|a| + |b|) + 1 of them thus include one of
+    b's, and the other way round.  So each shingle, by its place in that order, serves partners
+    of up to ``most`` shingles.
     """
-    labels = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    main = components.select(F.col("id").alias("smallest"), F.col("component").alias("main"))
-    labels = labels.join(main, "smallest", "left").withColumn("apart", F.expr("component != coalesce(main, smallest)"))
-    labels = materialize(labels.select("key", "id", "n_shingles", "members", "component", "central", "smallest", "least", "apart"))
-    apart = labels.where("apart").groupBy("id", "component", "n_shingles").agg(
-        F.min(F.struct("least", "smallest")).alias("low"), F.max(F.struct("members", "central")).alias("high"))
-    apart = apart.select("id", "component", "n_shingles", "low.least", "low.smallest", "high.central").join(sets, "id")
-    for centre in ("smallest", "central"):
-        apart = apart.join(sets.select(F.col("id").alias(centre), F.col("shingles").alias(f"set_{centre}")), centre)
-        rest = F.array_except("shingles", f"set_{centre}")
-        demanded = F.expr(f"((n_shingles + least) * {SIMILARITY_PERCENT} + {99 + SIMILARITY_PERCENT}) div {100 + SIMILARITY_PERCENT}")
-        apart = apart.withColumn(f"by_{centre}", F.struct(
-            (demanded - F.col("n_shingles") + F.size(rest)).alias("need"), rest.alias("rest"))).drop(f"set_{centre}")
-    chosen = F.when(F.col("by_central.need") > 0, F.col("by_central")).otherwise(F.col("by_smallest"))
-    apart = materialize(apart.select("id", "component", chosen.alias("by")).select("id", "component", "by.*"))
-
-    wanted = apart.select("id", "component", "need", F.explode("rest").alias("shingle"))
-    partners = labels.join(labels.where("apart").select("key").distinct(), "key", "left_semi").select("id", "component").distinct()
-    holders = sets.join(partners, "id").select(F.col("id").alias("holder"), F.col("component").alias("other"),
-                                               F.explode("shingles").alias("shingle"))
-    mixed = (holders.join(wanted.select("shingle").distinct(), "shingle", "left_semi").groupBy("shingle")
-             .agg(F.count("*").alias("holders"), F.min("other").alias("low"), F.max("other").alias("high"))
-             .where("low < high").select("shingle", "holders"))
-    document = Window.partitionBy("id")
-    probes = materialize(
-        wanted.join(mixed, "shingle").withColumn("place", F.row_number().over(document.orderBy("holders", "shingle")))
-        .withColumn("found", F.count("*").over(document)).where("place <= found - need + 1").select("id", "component", "shingle"))
-    return (probes.join(holders, "shingle").where("component != other")
-            .select(F.least("id", "holder").alias("a"), F.greatest("id", "holder").alias("b")).distinct())
+    labels = materialize(buckets.drop("central").join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    main = (labels.groupBy("key", "component").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+            .groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("members", "weight", "component")).alias("main")).where("parts > 1"))
+    mixed = labels.join(main.select("key", F.col("main.component").alias("main")), "key")
+    members = materialize(mixed.groupBy("id", "component", "n_shingles").agg(
+        F.max(F.expr("component != main")).alias("searches"), F.min(F.expr("if(component != main, smallest.n_shingles, null)")).alias("least")))
+    holders = sets.join(members, "id").select("id", "component", "n_shingles", "searches", "least", F.explode("shingles").alias("shingle"))
+    shared = (holders.groupBy("shingle").agg(F.count("*").alias("holders"), F.max("searches").alias("searched"),
+                                             F.min("component").alias("first"), F.max("component").alias("last"))
+              .where("searched and first < last").select("shingle", "holders"))
+    search = Window.partitionBy("id")
+    rarest = materialize(
+        holders.join(shared, "shingle")
+        .withColumn("place", F.row_number().over(search.orderBy("holders", "shingle"))).withColumn("found", F.count("*").over(search))
+        .withColumn("most", F.expr(f"(found - place + 1) * {100 + SIMILARITY_PERCENT} div {SIMILARITY_PERCENT} - n_shingles"))
+        .where(f"most >= coalesce(least, 0) and 100 * most >= {SIMILARITY_PERCENT} * n_shingles")
+        .select("id", "component", "n_shingles", "searches", "most", "shingle"))
+    partners = rarest.drop("searches").toDF("partner", "other", "size", "limit", "shingle")
+    return (rarest.where("searches").join(partners, "shingle").where("component != other and size <= most and n_shingles <= limit")
+            .select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct())
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
