@@ -33,6 +33,7 @@ CONTEXT = r"([^ \t]+[ \t]+[^ \t]+)[ \t]*$"
 LINE_START = r"[ \t]*[\n-\r][ \t-\r]*"
 VARYING_WORD = r"[^ \t]*[0-9@][^ \t]*"
 CONTEXT_CHARS = 60
+BLOCK_SPANS = 256
 ROUNDS = 3
 # Seeds that a context needs, and the belief from which its other identifiers count as personal data.
 LEAST_SEEDS = 5
@@ -57,8 +58,17 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(recent, F.coalesce(turn["match"], F.lit(""))).alias("recent"),
                         F.concat(state["spans"], F.array(span).cast(SPAN)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("^ ^ ").alias("recent"), F.array().cast(SPAN).alias("spans"))
-    return F.filter(F.aggregate(turns, start, step)["spans"], lambda s: s["value"].isNotNull())
+    def block_step(state: Column, block: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), state["recent"].alias("recent"), F.array().cast(SPAN).alias("spans"))
+        return F.aggregate(block, begin, step, lambda s: F.struct(
+            s["at"].alias("at"), s["recent"].alias("recent"), F.concat(state["blocks"], F.array(s["spans"])).alias("blocks")))
+
+    # A list is copied whenever it grows, so spans gather in short lists first.
+    blocks = F.transform(F.array(turns), lambda all_turns: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_turns) - 1) / BLOCK_SPANS).cast("int")),
+        lambda k: F.slice(all_turns, k * BLOCK_SPANS + 1, F.lit(BLOCK_SPANS))))[0]
+    start = F.struct(F.lit(0).alias("at"), F.lit("^ ^ ").alias("recent"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
+    return F.filter(F.flatten(F.aggregate(blocks, start, block_step)["blocks"]), lambda s: s["value"].isNotNull())
 
 
 def _valid(span: Column) -> Column:
