@@ -32,6 +32,8 @@ from sluice.operators.documents import json_object
 from sluice.session import materialize
 
 CORPUS_KEY = ["doc_index", "doc_type"]
+# Parts that the postings of every term are dealt into.
+TERM_PARTS = 32
 
 
 def request_terms(requests: DataFrame) -> DataFrame:
@@ -71,18 +73,30 @@ def search_match(store: DataFrame, requests: DataFrame) -> DataFrame:
     corpus_size = store.groupBy(*CORPUS_KEY).agg(F.count(F.lit(1)).alias("n_docs"))
     doc_freq = postings.groupBy(*CORPUS_KEY, "field", "term").agg(F.count(F.lit(1)).alias("df"))
     stats = doc_freq.join(corpus_size, CORPUS_KEY)
-    # Terms meet their statistics first and are stored, so that the one join with the postings can split a hot term.
     weighted = materialize(terms.join(stats, [*CORPUS_KEY, "field", "term"]))
-    hits = weighted.join(postings, [*CORPUS_KEY, "field", "term"])
     weight = (F.sqrt("tf") * F.pow(F.lit(1.0) + F.log(F.col("n_docs") / (F.col("df") + F.lit(1))), 2)
               / F.sqrt("len"))
-    per_doc = hits.groupBy("request_id", "doc_id").agg(
+    per_doc = _hits(weighted, postings).groupBy("request_id", "doc_id").agg(
         F.count(F.lit(1)).alias("m"), F.first("q").alias("q"), F.sum(weight).alias("_s"),
-        F.first("size").alias("size"), F.first("doc_index").alias("doc_index"),
-        F.first("doc_type").alias("doc_type"))
+        F.first("size").alias("size"), *[F.first(c).alias(c) for c in CORPUS_KEY])
     return per_doc.select("request_id", "doc_id",
-                          F.round(F.col("m") / F.col("q") * F.col("_s"), 6).alias("score"),
-                          "size", "doc_index", "doc_type")
+                          F.round(F.col("m") / F.col("q") * F.col("_s"), 6).alias("score"), "size", *CORPUS_KEY)
+
+
+def _hits(weighted: DataFrame, postings: DataFrame) -> DataFrame:
+    """Request terms with their postings.
+
+    The postings of a term are dealt out by document, each part with its own copy of the
+    request terms, so that a frequent term is not matched by one task.  They grow with the
+    corpus and are merged, never broadcast, whatever size the planner expects.
+    """
+    keys = [*CORPUS_KEY, "field", "term", "_part"]
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(TERM_PARTS)).cast("int")
+    copies = weighted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
+    # A fixed number of tasks: the rows made, not the rows read, are the work here.
+    tasks = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (copies.repartition(tasks, *keys).hint("merge")
+            .join(postings.withColumn("_part", part).repartition(tasks, *keys), keys))
 
 
 def total_hits(matches: DataFrame, requests: DataFrame) -> DataFrame:

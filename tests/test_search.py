@@ -102,3 +102,25 @@ def test_top_k_ties(spark):
                                           "doc_index string, doc_type string")
     page = search.top_k(matches, 10).orderBy("rank").collect()
     assert [r.doc_id for r in page] == sorted(f"{i}" for i in range(30))[:10]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_postings_are_merged_and_not_broadcast(spark, tmp_path):
+    from sluice.operators import search
+    # Made-up documents; the planner takes them for small, as it does with a large corpus that was stored on the way.
+    docs = [("i", "t", f"{i}", f'{{"note": "{"red blue" if i % 2 else "red"}"}}') for i in range(40)]
+    spark.createDataFrame(docs, "doc_index string, doc_type string, doc_id string, source string").write.parquet(f"{tmp_path}/store")
+    store = spark.read.parquet(f"{tmp_path}/store")
+    requests = spark.createDataFrame([(1, "i", "t", "note", "Red", 5), (2, "i", "t", "note", "blue red", 5)],
+                                     "request_id long, doc_index string, doc_type string, field string, query_text string, size int")
+    matches = search.search_match(store, requests)
+    assert "SortMergeJoin" in _plan(matches) and "BroadcastHashJoin" not in _plan(matches)
+    red = (1 + math.log(40 / 41)) ** 2
+    both = (red + (1 + math.log(40 / 21)) ** 2) / math.sqrt(2)
+    want = {(1, f"{i}"): red / math.sqrt(1 + i % 2) for i in range(40)} | {(2, f"{i}"): both if i % 2 else red / 2 for i in range(40)}
+    rows = matches.collect()
+    assert len(rows) == 80
+    assert {(r.request_id, r.doc_id): r.score for r in rows} == pytest.approx(want, abs=1e-6)
