@@ -120,6 +120,7 @@ def top_k(matches: DataFrame, largest: int) -> DataFrame:
 
 def with_sources(page: DataFrame, store: DataFrame) -> DataFrame:
     """Attach each hit's stored source: ``(request_id, rank, doc_id, score, source)``."""
-    docs = store.select(*CORPUS_KEY, "doc_id", "source")
+    # The sources are the largest part of the store: merged, whatever size the planner expects.
+    docs = store.select(*CORPUS_KEY, "doc_id", "source").hint("merge")
     return (page.join(docs, [*CORPUS_KEY, "doc_id"], "left")
             .select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score", "source"))

@@ -124,3 +124,15 @@ def test_postings_are_merged_and_not_broadcast(spark, tmp_path):
     rows = matches.collect()
     assert len(rows) == 80
     assert {(r.request_id, r.doc_id): r.score for r in rows} == pytest.approx(want, abs=1e-6)
+
+
+def test_sources_are_merged_and_not_broadcast(spark, tmp_path):
+    from sluice.operators import search
+    # Made-up documents and one page that holds two of them.
+    docs = [("i", "t", f"{i}", f'{{"n": {i}}}') for i in range(40)]
+    spark.createDataFrame(docs, "doc_index string, doc_type string, doc_id string, source string").write.parquet(f"{tmp_path}/store")
+    page = spark.createDataFrame([(1, 1, "7", 2.0, "i", "t"), (1, 2, "9", 1.0, "i", "t")],
+                                 "request_id long, rank int, doc_id string, score double, doc_index string, doc_type string")
+    found = search.with_sources(page, spark.read.parquet(f"{tmp_path}/store"))
+    assert "BroadcastHashJoin" not in _plan(found)
+    assert sorted((r.rank, r.source) for r in found.collect()) == [(1, '{"n": 7}'), (2, '{"n": 9}')]
