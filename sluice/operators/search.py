@@ -76,11 +76,14 @@ def search_match(store: DataFrame, requests: DataFrame) -> DataFrame:
     weighted = materialize(terms.join(stats, [*CORPUS_KEY, "field", "term"]))
     weight = (F.sqrt("tf") * F.pow(F.lit(1.0) + F.log(F.col("n_docs") / (F.col("df") + F.lit(1))), 2)
               / F.sqrt("len"))
-    per_doc = _hits(weighted, postings).groupBy("request_id", "doc_id").agg(
-        F.count(F.lit(1)).alias("m"), F.first("q").alias("q"), F.sum(weight).alias("_s"),
-        F.first("size").alias("size"), *[F.first(c).alias(c) for c in CORPUS_KEY])
-    return per_doc.select("request_id", "doc_id",
-                          F.round(F.col("m") / F.col("q") * F.col("_s"), 6).alias("score"), "size", *CORPUS_KEY)
+    request = ["request_id", "doc_id", "q", "size", *CORPUS_KEY]
+    # A document holds a term once in the postings, so the only term of a request needs no grouping.
+    single = _hits(weighted.filter("q = 1"), postings).select(*request, F.lit(1).cast("long").alias("m"), weight.alias("_s"))
+    several = (_hits(weighted.filter("q > 1"), postings).groupBy("request_id", "doc_id")
+               .agg(F.count(F.lit(1)).alias("m"), F.sum(weight).alias("_s"),
+                    *[F.first(c).alias(c) for c in request[2:]]))
+    return single.unionByName(several).select(
+        "request_id", "doc_id", F.round(F.col("m") / F.col("q") * F.col("_s"), 6).alias("score"), "size", *CORPUS_KEY)
 
 
 def _hits(weighted: DataFrame, postings: DataFrame) -> DataFrame:
