@@ -24,7 +24,7 @@ from sluice.plans import words as words_plans
 from sluice.session import new_path
 from sluice.sinks import files
 from sluice.sinks.quarantine import set_apart
-from sluice.sources.ordered import column_bounds, ordered_stream
+from sluice.sources.ordered import ordered_stream, row_groups, value_at
 from sluice.sources.tables import table_path
 from sluice.streaming import scans
 from sluice.streaming.runner import run_until_caught_up
@@ -32,7 +32,7 @@ from sluice.streaming.scans import continue_scan
 from sluice.streaming.state_tables import apply_epoch, read_state, start_state
 
 BATCHES_PER_PART = 2
-# The most that one micro-batch covers of the order column, whatever the table's size.
+# About the most rows of one micro-batch, whatever the table's size.
 LONGEST_BATCH = 20_000_000
 PRINT_CAP = 20
 START_LEVEL = 65.0
@@ -41,11 +41,14 @@ START_LEVEL = 65.0
 def run_in_two_parts(spark: SparkSession, path: str, order_col: str, root: str,
                      build: Callable[[DataFrame], dict[str, DataStreamWriter]]) -> None:
     """Run the queries ``build`` makes from the ordered stream: to the middle, then to the end."""
-    low, high = column_bounds(path, order_col) or (0, 0)
-    step = max(1, min(LONGEST_BATCH, (high - low + 1) // (2 * BATCHES_PER_PART)))
-    middle = low + (high - low) // 2
+    groups = row_groups(path, order_col)
+    total = sum(rows for _, _, rows in groups)
+    low, high = min((g[0] for g in groups), default=0), max((g[1] for g in groups), default=0)
+    # Rounded up, so that no micro-batch is left over for the last few rows.
+    batch_rows = max(1, min(LONGEST_BATCH, -(-total // (2 * BATCHES_PER_PART))))
+    middle = value_at(groups, total // 2, low, high)
     for stop_at in (middle, None):
-        stream = ordered_stream(spark, path, order_col, step=step, stop_at=stop_at)
+        stream = ordered_stream(spark, path, order_col, rows=batch_rows, stop_at=stop_at)
         for name, writer in build(stream).items():
             run_until_caught_up(writer, f"{root}/_checkpoints/{name}", f"{name}-{root.rsplit('-', 1)[-1]}")
 

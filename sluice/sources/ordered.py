@@ -3,20 +3,21 @@
 ``OrderedTableSource`` (registered as ``ordered_table``) turns a table with
 an increasing numeric column (``line_id``, ``seq``, ``step_id``) into a
 replayable stream.  Offsets are values of that column: each micro-batch
-covers the next ``step`` of it, ``(start, start + step]``, so micro-batches
+covers the next range of it, ``(start, end]``, so micro-batches
 arrive in order and a restart from the checkpoint resumes exactly after the
 last committed value.  Files added while a stream runs are found at its next
 micro-batch; their values must lie above those already there.  Each micro-batch is split into ``partitions`` value
 ranges that executors read in parallel with Arrow, pushing the range filter
 into the Parquet row groups.  The driver reads only footer statistics (the
-column's minimum and maximum), never table data.
+column's minimum and maximum, and row counts), never table data.
 
 Options:
 
 * ``path`` - a Parquet file or folder (local path or any URI Arrow reads);
 * ``order_column`` - the increasing column;
-* ``step`` - width of a micro-batch in order-column units (default: the
-  whole table in one micro-batch);
+* ``step`` - the most that a micro-batch covers in order-column units;
+* ``rows`` - about how many rows a micro-batch holds, however wide the gaps
+  between values are (default without either: the whole table in one micro-batch);
 * ``partitions`` - read tasks per micro-batch (default 8);
 * ``stop_at`` - pretend no value above this has arrived yet (to stop a
   stream part way and resume it later).
@@ -36,12 +37,12 @@ def _dataset(path: str):
     return ds.dataset(path, format="parquet")
 
 
-def column_bounds(path: str, column: str, known: set[str] | None = None) -> tuple[int, int] | None:
-    """Minimum and maximum of ``column`` from Parquet footers only.
+def row_groups(path: str, column: str, known: set[str] | None = None) -> list[tuple[int, int, int]]:
+    """``(minimum, maximum, rows)`` of ``column`` in every Parquet row group, from footers only.
 
     Files in ``known`` are left out; the others are added to it.
     """
-    low = high = None
+    found = []
     known = set() if known is None else known
     for fragment in _dataset(path).get_fragments():
         if fragment.path in known:
@@ -50,14 +51,31 @@ def column_bounds(path: str, column: str, known: set[str] | None = None) -> tupl
         metadata = fragment.metadata
         index = metadata.schema.to_arrow_schema().get_field_index(column)
         for rg in range(metadata.num_row_groups):
-            if not metadata.row_group(rg).num_rows:
+            group = metadata.row_group(rg)
+            if not group.num_rows:
                 continue
-            stats = metadata.row_group(rg).column(index).statistics
+            stats = group.column(index).statistics
             if stats is None or not stats.has_min_max:
                 raise ValueError(f"{path}: no statistics for {column}")
-            low = stats.min if low is None else min(low, stats.min)
-            high = stats.max if high is None else max(high, stats.max)
-    return None if low is None else (int(low), int(high))
+            found.append((int(stats.min), int(stats.max), group.num_rows))
+    return found
+
+
+def rows_upto(groups: list[tuple[int, int, int]], value: int) -> int:
+    """About how many rows lie at or below ``value``, taking each row group as evenly filled."""
+    return sum(rows if value >= high else rows * (value - low + 1) // (high - low + 1)
+               for low, high, rows in groups if value >= low)
+
+
+def value_at(groups: list[tuple[int, int, int]], rows: int, low: int, high: int) -> int:
+    """The smallest value in ``low..high`` with about ``rows`` rows at or below it, else ``high``."""
+    while low < high:
+        middle = (low + high) // 2
+        if rows_upto(groups, middle) >= rows:
+            high = middle
+        else:
+            low = middle + 1
+    return high
 
 
 class RangePartition(InputPartition):
@@ -73,9 +91,11 @@ class OrderedTableReader(DataSourceStreamReader):
         self.column = options["order_column"]
         self.columns = schema.fieldNames()
         self.known: set[str] = set()
-        bounds = column_bounds(self.path, self.column, self.known)
-        self.low, self.high = bounds if bounds is not None else (0, -1)
-        self.step = int(options.get("step", max(1, self.high - self.low + 1)))
+        self.groups = row_groups(self.path, self.column, self.known)
+        self.low = min((group[0] for group in self.groups), default=0)
+        self.high = max((group[1] for group in self.groups), default=-1)
+        self.step = int(options["step"]) if "step" in options else None
+        self.rows = int(options["rows"]) if "rows" in options else None
         self.partitions_per_batch = int(options.get("partitions", 8))
         self.stop_at = int(options["stop_at"]) if "stop_at" in options else None
         self.planned = None
@@ -87,12 +107,16 @@ class OrderedTableReader(DataSourceStreamReader):
         # Rate limit: each call plans one more step after the last planned
         # (or committed) position; the query replans a pending batch through
         # partitions() after a restart, which moves that position forward.
-        added = column_bounds(self.path, self.column, self.known)
-        if added is not None:
-            self.high = max(self.high, added[1])
+        added = row_groups(self.path, self.column, self.known)
+        self.groups += added
+        self.high = max([self.high, *(group[1] for group in added)])
         end = self.high if self.stop_at is None else min(self.high, self.stop_at)
         start = self.planned if self.planned is not None else self.low - 1
-        self.planned = max(start, min(end, start + self.step))
+        if self.step is not None:
+            end = min(end, start + self.step)
+        if self.rows is not None and start < end:
+            end = value_at(self.groups, rows_upto(self.groups, start) + self.rows, start + 1, end)
+        self.planned = max(start, end)
         return {"pos": self.planned}
 
     def partitions(self, start: dict, end: dict):
@@ -101,10 +125,11 @@ class OrderedTableReader(DataSourceStreamReader):
             self.planned = high
         if high <= low:
             return []
-        n = max(1, min(self.partitions_per_batch, high - low))
-        width = (high - low + n - 1) // n
-        return [RangePartition(low + i * width, min(high, low + (i + 1) * width))
-                for i in range(n) if low + i * width < high]
+        # Ranges of about equal numbers of rows, however unevenly the values lie.
+        before, n = rows_upto(self.groups, low), self.partitions_per_batch
+        rows = rows_upto(self.groups, high) - before
+        cuts = sorted({low, high, *(value_at(self.groups, before + rows * i // n, low, high) for i in range(1, n))})
+        return [RangePartition(first, last) for first, last in zip(cuts, cuts[1:], strict=False)]
 
     def read(self, partition: RangePartition):
         import pyarrow.dataset as ds
@@ -137,7 +162,7 @@ class OrderedTableSource(DataSource):
 
 
 def ordered_stream(spark: SparkSession, path: str, order_column: str, step: int | None = None,
-                   partitions: int = 8, stop_at: int | None = None, schema: str | None = None) -> DataFrame:
+                   partitions: int = 8, stop_at: int | None = None, schema: str | None = None, rows: int | None = None) -> DataFrame:
     """Register the source (once per session) and open a stream over ``path``."""
     spark.dataSource.register(OrderedTableSource)
     reader = (spark.readStream.format("ordered_table").option("path", path)
@@ -146,6 +171,8 @@ def ordered_stream(spark: SparkSession, path: str, order_column: str, step: int
         reader = reader.schema(schema)
     if step is not None:
         reader = reader.option("step", str(step))
+    if rows is not None:
+        reader = reader.option("rows", str(rows))
     if stop_at is not None:
         reader = reader.option("stop_at", str(stop_at))
     return reader.load()
