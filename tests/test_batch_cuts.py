@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import streams
+from sluice.plans import streams, topics
 from sluice.session import new_path
 
 GAP = 2_000_000_000
@@ -36,3 +36,21 @@ def test_gaps_between_values_add_no_batches(spark):
     streams.run_in_two_parts(spark, path, "step_id", new_path(spark, "gaps"), lambda s: {"rows": s.writeStream.foreachBatch(keep)})
     assert sorted(seen) == [r.step_id for r in spark.read.parquet(path).orderBy("step_id").collect()]
     assert len(epochs) <= 6
+
+
+JOBS = {"topic_hash_stream": topics}
+
+
+def batches(root: str) -> int:
+    """Micro-batches that all queries with a checkpoint below ``root`` have committed."""
+    return sum(name.isdigit() for at, _, names in os.walk(root.removeprefix("file:")) if at.endswith("/commits") for name in names)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_many_files_share_a_batch(spark, sf_tiny, monkeypatch, job):
+    folder, root = new_path(spark, "many-files"), new_path(spark, "few-batches")
+    for table in ("topic_records", "reading_lines", "temperatures", "offset_commits"):
+        spark.read.parquet(f"{sf_tiny}/{table}.parquet").repartition(6).write.parquet(f"{folder}/{table}.parquet")
+    monkeypatch.setattr(JOBS[job], "new_path", lambda _, name: f"{root}/{name}")
+    assert getattr(JOBS[job], job)(spark, folder).count() > 0
+    assert batches(root) == 1
