@@ -38,7 +38,7 @@ def test_gaps_between_values_add_no_batches(spark):
     assert len(epochs) <= 6
 
 
-JOBS = {"topic_hash_stream": topics, "topic_hourly_temperatures": topics, "topic_index_stream": topics}
+JOBS = {"topic_hash_stream": topics, "topic_hourly_temperatures": topics, "topic_index_stream": topics, "topic_upsert_stream": topics}
 
 
 def batches(root: str) -> int:
