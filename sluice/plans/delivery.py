@@ -19,7 +19,7 @@ from sluice.plans.reference_sql import READINGS_CTE, java_double_sql, reading_te
 from sluice.session import new_path
 from sluice.sinks import files, foreach, keyvalue, search_index, sql, tables, topic
 from sluice.sinks.quarantine import set_apart
-from sluice.sources.tables import read_table, stream_table
+from sluice.sources.tables import BATCH_BYTES, read_table, stream_table
 from sluice.streaming.runner import run_available
 
 LABEL = "stream1:"
@@ -158,7 +158,7 @@ def udf_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stream of rendered readings written to a topic and the console per micro-batch."""
     root = new_path(spark, "fan-out")
-    lines = stream_table(spark, tables_dir, "reading_lines", LINE_SCHEMA, files_per_batch=1)
+    lines = stream_table(spark, tables_dir, "reading_lines", LINE_SCHEMA, bytes_per_batch=BATCH_BYTES)
     rendered = rd.render_records(rd.parse_readings(lines))
 
     def to_topic(batch: DataFrame, epoch: int) -> None:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import streams, topics
+from sluice.plans import delivery, streams, topics
 from sluice.session import new_path
 
 GAP = 2_000_000_000
@@ -38,7 +38,8 @@ def test_gaps_between_values_add_no_batches(spark):
     assert len(epochs) <= 6
 
 
-JOBS = {"topic_hash_stream": topics, "topic_hourly_temperatures": topics, "topic_index_stream": topics, "topic_upsert_stream": topics}
+JOBS = {"topic_hash_stream": topics, "topic_hourly_temperatures": topics, "topic_index_stream": topics, "topic_upsert_stream": topics,
+        "fan_out": delivery}
 
 
 def batches(root: str) -> int:
