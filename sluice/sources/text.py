@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources.tables import BATCH_BYTES
+
 
 def _relative_path(folder: str) -> Column:
     root = folder.rstrip("/")
@@ -35,13 +37,13 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(raw.select("value", "_metadata"), folder, F.regexp_replace("value", "\r\\z", ""))
 
 
-def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def text_stream(spark: SparkSession, folder: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """The files under ``folder`` as a stream of lines, oldest files first.
 
     Run it with ``trigger(availableNow=True)``: it reads every file present
-    at the start, ``files_per_batch`` per micro-batch, then stops; the
+    at the start, up to ``bytes_per_batch`` of them per micro-batch, then stops; the
     checkpoint remembers the files read, so a rerun reads only new files.
     """
-    raw = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
+    raw = (spark.readStream.option("lineSep", "\n").option("maxBytesPerTrigger", bytes_per_batch)
            .option("recursiveFileLookup", "true").text(folder))
     return _lines(raw.select("value", "_metadata"), folder, F.col("value"))

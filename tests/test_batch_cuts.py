@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import delivery, streams, topics
+from sluice.plans import delivery, sources, streams, topics
 from sluice.session import new_path
 
 GAP = 2_000_000_000
@@ -55,3 +55,11 @@ def test_many_files_share_a_batch(spark, sf_tiny, monkeypatch, job):
     monkeypatch.setattr(JOBS[job], "new_path", lambda _, name: f"{root}/{name}")
     assert getattr(JOBS[job], job)(spark, folder).count() > 0
     assert batches(root) == 1
+
+
+def test_many_text_files_share_a_batch(spark, monkeypatch):
+    folder, root = new_path(spark, "many-texts"), new_path(spark, "few-batches")
+    spark.range(60).selectExpr("CAST(id AS STRING) AS value").repartition(6).write.text(folder)
+    monkeypatch.setattr(sources, "new_path", lambda _, name: f"{root}/{name}")
+    assert sources.text_stream(spark, folder).count() == 60
+    assert batches(root) == 1
