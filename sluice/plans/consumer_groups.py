@@ -26,7 +26,7 @@ from sluice.plans.topics import OUTPUT_TOPIC, READINGS_TOPIC, topic_records, top
 from sluice.session import new_path
 from sluice.sinks import files
 from sluice.sinks.tables import file_system
-from sluice.sources.tables import read_table
+from sluice.sources.tables import BATCH_BYTES, read_table
 from sluice.sources.topic import committed_positions, kafka_stream
 from sluice.streaming.runner import run_available
 
@@ -121,7 +121,7 @@ def live_group_stream(spark: SparkSession, bootstrap_servers: str, commits: Data
 
 def topic_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay what ``consumer-group`` has not read of the readings topic, and commit its new positions."""
-    return resume_group(spark, topic_stream(spark, tables_dir), topic_records(spark, tables_dir),
+    return resume_group(spark, topic_stream(spark, tables_dir, BATCH_BYTES), topic_records(spark, tables_dir),
                         read_table(spark, tables_dir, "offset_commits"), new_path(spark, "topic-resume"))
 
 

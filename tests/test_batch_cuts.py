@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import delivery, sources, streams, topics
+from sluice.plans import consumer_groups, delivery, sources, streams, topics
 from sluice.session import new_path
 
 GAP = 2_000_000_000
@@ -39,7 +39,7 @@ def test_gaps_between_values_add_no_batches(spark):
 
 
 JOBS = {"topic_hash_stream": topics, "topic_hourly_temperatures": topics, "topic_index_stream": topics, "topic_upsert_stream": topics,
-        "fan_out": delivery}
+        "fan_out": delivery, "topic_resume_job": consumer_groups}
 
 
 def batches(root: str) -> int:
