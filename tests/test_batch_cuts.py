@@ -39,7 +39,7 @@ def test_gaps_between_values_add_no_batches(spark):
 
 
 JOBS = {"topic_hash_stream": topics, "topic_hourly_temperatures": topics, "topic_index_stream": topics, "topic_upsert_stream": topics,
-        "fan_out": delivery, "topic_resume_job": consumer_groups}
+        "fan_out": delivery, "topic_resume_job": consumer_groups, "topic_relay_job": topics}
 
 
 def batches(root: str) -> int:
