@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from sluice.functions.render import tuple_text
 from sluice.functions.text import split_keep_leading
-from sluice.operators.keyed import DEFAULT_BLOCK, running_count
+from sluice.operators.keyed import running_count
+
+# Lines of one block.  A frequent word stands in a line several times, so its blocks hold more rows than lines.
+LINES_PER_BLOCK = 1 << 15
 
 
 def tokenize(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
@@ -37,7 +40,7 @@ def word_count(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(tokens: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def running_word_count(tokens: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
     """``running_count``: occurrences of the word at or before ``(line_id, pos)``."""
     out = running_count(tokens.select("line_id", "pos", "word"), ["word"], ["line_id", "pos"],
                         "running_count", block_size)

@@ -129,7 +129,8 @@ def socket_running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame
     root = new_path(spark, "socket-words")
 
     def count_and_print(batch: DataFrame, epoch: int) -> None:
-        counted = continue_scan(batch, epoch, scans.counting("word", ["line_id", "pos"], "running_count"), root)
+        counting = scans.counting("word", ["line_id", "pos"], "running_count", words.LINES_PER_BLOCK)
+        counted = continue_scan(batch, epoch, counting, root)
         files.console_sample(words.render_word_counts(counted), PRINT_CAP)
 
     run_in_two_parts(spark, table_path(tables_dir, "text_lines"), "line_id", root,

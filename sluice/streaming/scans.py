@@ -35,10 +35,10 @@ class Scan:
     run: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def counting(key: str, order: list[str], out: str) -> Scan:
+def counting(key: str, order: list[str], out: str, block_size: int = keyed.DEFAULT_BLOCK) -> Scan:
     """The number of the key's rows so far."""
     return Scan([key], lambda: [F.count(F.lit(1)).alias("_bcount")], lambda: [F.sum("_bcount").alias("_bcount")],
-                lambda rows, carried: keyed.running_count(rows, [key], order, out, carried=carried))
+                lambda rows, carried: keyed.running_count(rows, [key], order, out, block_size, carried))
 
 
 def folding_readings() -> Scan:

@@ -81,3 +81,24 @@ def test_hot_document_log(spark):
     assert got_store == want_store
     got_versions = {r.seq: r.version for r in applied.actions.collect()}
     assert got_versions == {a[0]: a[4] for a in want_actions}
+
+
+@pytest.fixture
+def tasks_as_planned(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def largest_share(rows, scanned: str) -> float:
+    """The share of ``rows`` that the fullest task holds; ``scanned`` is a column that the scan makes."""
+    sizes = [r.n for r in rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.max(scanned)).collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_frequent_word_spreads_over_tasks(spark, tasks_as_planned):
+    # Made-up lines that hold one word twice.
+    lines = spark.range(1, 400_001).select(F.col("id").alias("line_id"), F.lit("the the").alias("value"))
+    assert largest_share(words.running_word_count(words.tokenize(lines)), "running_count") < 0.5
