@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluice.operators import keyed, words
+from sluice.operators import keyed, sensors, words
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +102,10 @@ def test_frequent_word_spreads_over_tasks(spark, tasks_as_planned):
     # Made-up lines that hold one word twice.
     lines = spark.range(1, 400_001).select(F.col("id").alias("line_id"), F.lit("the the").alias("value"))
     assert largest_share(words.running_word_count(words.tokenize(lines)), "running_count") < 0.5
+
+
+def test_busy_sensor_spreads_over_tasks(spark, tasks_as_planned):
+    # Made-up readings of one sensor within an hour.
+    rows = spark.range(36_000).select(F.lit("a").alias("id"), F.floor(F.col("id") / 10).alias("time"), F.lit(0).alias("partition"),
+                                      F.col("id").alias("offset"), F.lit(1.5).alias("temperature"))
+    assert largest_share(sensors.last_before(rows, rows), "plant_offset") < 0.5
