@@ -34,7 +34,8 @@ from pyspark.sql.types import StructType
 
 def _dataset(path: str):
     import pyarrow.dataset as ds
-    return ds.dataset(path, format="parquet")
+    # Spark stores timestamps as INT96 by default, which Arrow would read as nanoseconds, a unit that Spark does not take.
+    return ds.dataset(path, format=ds.ParquetFileFormat(coerce_int96_timestamp_unit="us"))
 
 
 def row_groups(path: str, column: str, known: set[str] | None = None) -> list[tuple[int, int, int]]:

@@ -55,6 +55,16 @@ def test_rows_added_to_a_running_stream_arrive_once(spark):
     assert sorted(r.id for r in spark.read.parquet(f"{root}/rows").collect()) == list(range(251))
 
 
+def test_timestamps_that_spark_stored_are_read(spark):
+    path, root = new_path(spark, "timestamps"), new_path(spark, "timestamps-out")
+    stored = spark.range(1, 5).selectExpr("id", "timestamp_micros(1772323200000001 * id) AS sent_at")
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    stored.write.parquet(path)
+    writer = ordered_stream(spark, path, "id").writeStream.format("parquet").option("path", f"{root}/rows")
+    run_until_caught_up(writer, f"{root}/_checkpoint", "timestamps")
+    assert _rows(spark.read.parquet(f"{root}/rows")) == _rows(stored)
+
+
 def test_levels_stream_equals_batch(spark, sf_small):
     got = {r.step_id: r.level for r in streams.custom_source_levels(spark, sf_small).collect()}
     want = {r.step_id: r.level for r in readings.running_level(spark, sf_small).collect()}
