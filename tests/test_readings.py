@@ -44,6 +44,12 @@ def test_parse_edge_cases(spark):
     assert len(ok) + len(bad) == rows.count()
 
 
+def test_a_line_is_split_once(spark):
+    lines = spark.range(3).select(F.col("id").alias("line_id"), F.concat_ws(",", F.lit("a"), "id", "id").alias("value"))
+    plan = rd.parse_readings(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_strict_parse_names_line(spark):
     rows = lines(spark, ["s, 1, 2.0", "broken", "s, 2, 3.0"])
     with pytest.raises(Exception, match="line_id=2"):
