@@ -37,10 +37,11 @@ def document_history(snapshot: DataFrame, requests: DataFrame, block_size: int =
         return [F.last("_last", ignorenulls=True).over(earlier).alias("_before")]
 
     def inner(_earlier, upto):
-        return [F.coalesce(F.last("value", ignorenulls=True).over(upto), F.col("_before")).alias("_value")]
+        return [F.last("value", ignorenulls=True).over(upto).alias("_in_block")]
 
     last = F.max_by("value", F.when(F.col("value").isNotNull(), F.col("version"))).alias("_last")
-    filled = blocked_scan(cells, [*KEY, "life", "name"], ["version"], [last], prefix, inner, block_size)
+    filled = blocked_scan(cells, [*KEY, "life", "name"], ["version"], [last], prefix, inner,
+                          [F.coalesce("_in_block", "_before").alias("_value")], block_size)
     objects = filled.where("_value is not null").groupBy(*KEY, "version").agg(
         F.map_from_entries(F.collect_list(F.struct("name", "_value"))).alias("fields"))
     # Every successful request raises the version by one.

@@ -49,10 +49,10 @@ def late_readings(readings: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataF
         return [F.max("_bmax").over(earlier).alias("_max_before_block")]
 
     def inner(earlier, _upto):
-        newest = F.greatest(F.col("_max_before_block"), F.max("_s").over(earlier))
-        return [newest.alias("newest_before")]
+        return [F.max("_s").over(earlier).alias("_in_block")]
 
-    scanned = blocked_scan(staged, ["id"], ["seq"], [F.max("_s").alias("_bmax")], prefix, inner, block_size)
+    newest = F.greatest("_max_before_block", "_in_block").alias("newest_before")
+    scanned = blocked_scan(staged, ["id"], ["seq"], [F.max("_s").alias("_bmax")], prefix, inner, [newest], block_size)
     late = scanned.filter(F.col("newest_before") > F.col("_s"))
     return late.select("seq", "id", "timestamp", "newest_before",
                        (F.col("newest_before") - F.col("_s")).alias("late_by"))
@@ -68,9 +68,10 @@ def nearby_repeats(rows: DataFrame, content: list[str], order_col: str, out_col:
         return [F.max("_blast").over(earlier).alias("_last_before_block")]
 
     def inner(earlier, _upto):
-        return [F.coalesce(F.max(order_col).over(earlier), F.col("_last_before_block")).alias(out_col)]
+        return [F.max(order_col).over(earlier).alias("_in_block")]
 
-    scanned = blocked_scan(rows, content, [order_col], [F.max(order_col).alias("_blast")], prefix, inner, block_size)
+    nearest = F.coalesce("_in_block", "_last_before_block").alias(out_col)
+    scanned = blocked_scan(rows, content, [order_col], [F.max(order_col).alias("_blast")], prefix, inner, [nearest], block_size)
     return scanned.filter(F.col(order_col) - F.col(out_col) <= F.lit(within))
 
 

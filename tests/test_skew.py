@@ -50,6 +50,19 @@ def test_hot_word_running_count(spark):
     assert got.filter(F.col("word") == "the").agg(F.max("running_count")).collect()[0][0] == 3000
 
 
+def test_running_count_sorts_its_rows_once(spark):
+    tokens = spark.range(100).select(F.col("id").alias("line_id"), F.lit(0).alias("pos"), F.concat(F.lit("w"), F.col("id") % 7).alias("word"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = words.running_word_count(tokens)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan
+    # One sort of the tokens; two of the block totals, for their window and for the join.
+    assert plan.count("Sort [") == 3
+
+
 def test_hot_document_log(spark):
     import json
     import random
