@@ -60,10 +60,13 @@ def continue_scan(batch: DataFrame, epoch: int, scan: Scan, root: str) -> DataFr
 
     A repeated micro-batch gives the same rows again and counts once.
     """
-    totals = batch.groupBy(*scan.keys).agg(*scan.totals())
-    state, out = f"{root}/totals", f"{root}/rows/epoch={epoch}"
+    spark, computed = batch.sparkSession, batch.groupBy(*scan.keys).agg(*scan.totals())
+    state, added, out = f"{root}/totals", f"{root}/added/epoch={epoch}", f"{root}/rows/epoch={epoch}"
+    # Stored, since several steps need them and each would compute the batch again from its source.
+    computed.write.mode("overwrite").parquet(added)
+    totals = spark.read.schema(computed.schema).parquet(added)
     start_state(totals.limit(0), state, scan.keys)
-    rows = scan.run(batch, state_before(batch, state, epoch))
+    rows = scan.run(batch, state_before(totals, state, epoch))
     rows.write.mode("overwrite").parquet(out)
     apply_epoch(totals, state, epoch, lambda current: current.unionByName(totals).groupBy(*scan.keys).agg(*scan.merged()))
-    return batch.sparkSession.read.schema(rows.schema).parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)

@@ -59,7 +59,10 @@ def _read_buckets(spark: SparkSession, root: str, manifest: dict, only: list[int
     schema = StructType.fromJson(manifest["schema"])
     paths = [f"{root}/version={version}/_bucket={bucket}" for bucket, version in manifest["buckets"].items()
              if only is None or int(bucket) in only]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    # Unlike createDataFrame([]), this is known to be empty when planned and starts no Python workers.
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def _write_buckets(rows: DataFrame, root: str, version: int, keys: list[str], count: int) -> dict[str, int]:

@@ -6,11 +6,14 @@ import json
 import math
 import re
 
+from pyspark.sql import functions as F
+
 from sluice.operators.readings import parse_readings
 from sluice.plans import documents, readings, streams, words
 from sluice.session import new_path
 from sluice.sources.ordered import ordered_stream
 from sluice.streaming.runner import run_until_caught_up
+from sluice.streaming.scans import continue_scan, counting
 
 
 def _rows(df):
@@ -163,3 +166,17 @@ def _pos(offset):
 
 def test_routing_stream_equals_batch(spark, sf_small):
     assert _rows(streams.sensor_route_merge_stream(spark, sf_small)) == _rows(readings.sensor_route_merge(spark, sf_small))
+
+
+def test_a_scanned_batch_is_computed_at_most_three_times(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    batch = spark.range(90).select(F.col("id").alias("seq"), (F.col("id") % 4).alias("k")).mapInPandas(count_rows, "seq long, k long")
+    counted = continue_scan(batch, 0, counting("k", ["seq"], "n"), str(tmp_path))
+    assert sorted(r.n for r in counted.where("k = 1").collect()) == list(range(1, 24))
+    assert computed.value <= 3 * 90
