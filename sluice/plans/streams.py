@@ -10,7 +10,8 @@ read back from the job's sink.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from sluice.streaming.state_tables import apply_epoch, read_state, start_state
 BATCHES_PER_PART = 2
 # About the most rows of one micro-batch, whatever the table's size.
 LONGEST_BATCH = 20_000_000
+LEAST_STATE_PARTS = 8
 PRINT_CAP = 20
 START_LEVEL = 65.0
 
@@ -53,6 +55,22 @@ def run_in_two_parts(spark: SparkSession, path: str, order_col: str, root: str,
             run_until_caught_up(writer, f"{root}/_checkpoints/{name}", f"{name}-{root.rsplit('-', 1)[-1]}")
 
 
+@contextmanager
+def one_state_part_per_core(spark: SparkSession) -> Iterator[None]:
+    """Aggregating streams that start here keep their state in about as many parts as there are cores.
+
+    Every micro-batch reads and commits a file for each part, also for those it hardly changes, and the
+    number of parts stays as it was when the stream first started.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), max(LEAST_STATE_PARTS, spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _to_files(df: DataFrame, path: str) -> DataStreamWriter:
     return df.writeStream.format("parquet").option("path", path).outputMode("append")
 
@@ -116,7 +134,8 @@ def running_word_totals_stream(spark: SparkSession, tables_dir: str) -> DataFram
         totals = words.word_count(words.tokenize(stream.select("line_id", "value")))
         return {"totals": totals.writeStream.outputMode("update").foreachBatch(write_updates)}
 
-    run_in_two_parts(spark, table_path(tables_dir, "text_lines"), "line_id", root, build)
+    with one_state_part_per_core(spark):
+        run_in_two_parts(spark, table_path(tables_dir, "text_lines"), "line_id", root, build)
     updates = spark.read.parquet(f"{root}/updates")
     return updates.groupBy("word").agg(F.max("count").alias("count"))
 

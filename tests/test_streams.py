@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import math
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from sluice.operators.readings import parse_readings
 from sluice.plans import documents, readings, streams, words
-from sluice.session import new_path
+from sluice.session import new_path, work_dir
 from sluice.sources.ordered import ordered_stream
 from sluice.streaming.runner import run_until_caught_up
 from sluice.streaming.scans import continue_scan, counting
@@ -180,3 +181,18 @@ def test_a_scanned_batch_is_computed_at_most_three_times(spark, tmp_path):
     counted = continue_scan(batch, 0, counting("k", ["seq"], "n"), str(tmp_path))
     assert sorted(r.n for r in counted.where("k = 1").collect()) == list(range(1, 24))
     assert computed.value <= 3 * 90
+
+
+def test_word_totals_keep_few_state_parts(spark, sf_tiny):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        earlier = set(Path(work_dir(spark).removeprefix("file:")).glob("word-totals-*"))
+        streams.running_word_totals_stream(spark, sf_tiny)
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    root, = set(Path(work_dir(spark).removeprefix("file:")).glob("word-totals-*")) - earlier
+    parts = [p for p in (root / "_checkpoints/totals/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == 8
