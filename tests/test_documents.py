@@ -214,3 +214,34 @@ def test_retried_requests(spark, sf_small):
     got = plans.retried_document_requests(spark, sf_small).collect()
     assert want and {r.seq: r.repeats_seq for r in got} == want
     assert all(r.version == versions[r.seq] for r in got)
+
+
+STORED = "doc_index string, doc_type string, doc_id string, version long, source string"
+LOGGED = "seq long, op string, doc_index string, doc_type string, doc_id string, source string"
+
+
+def test_odd_rows_of_a_log(spark):
+    # Made-up rows: a stored copy, a document without an id and stored texts that are no JSON objects.
+    snap = [("i", "t", "1", 3, '{"b": 1, "a": 2}')] * 2 + [
+        ("i", "t", None, 1, '{"x": 1}'), ("i", "t", "2", 4, "no object"), ("i", "t", "3", 1, "no object")]
+    reqs = [(1, "update", "i", "t", "1", '{"c": "new", "b": null, "a": "n"}'), (2, "update", "i", "t", None, '{"x": 2}'),
+            (3, "update", "i", "t", "2", '{"k": 1}'), (4, "update", "i", "t", "3", '{"broken'), (5, None, "i", "t", "4", "{}")]
+    applied = docs.apply_requests(spark.createDataFrame(snap, STORED), spark.createDataFrame(reqs, LOGGED))
+    assert sorted((r.doc_id or "", r.version, r.source) for r in applied.store.collect()) == [
+        ("", 1, '{"x": 1}'), ("1", 4, '{"a":"n","b":1,"c":"new"}'), ("2", 5, '{"k":1}'), ("3", 1, None)]
+    assert sorted(r.seq for r in applied.actions.collect()) == [1, 3, 4, 5]
+
+
+def test_log_and_stored_documents_are_shuffled_once(spark, tmp_path):
+    # Made-up documents and requests; the plans that ran show which exchanges were reused.
+    spark.createDataFrame([("i", "t", "1", 3, "{}")], STORED).write.parquet(f"{tmp_path}/snap")
+    spark.createDataFrame([(1, "update", "i", "t", "1", '{"a": 1}')], LOGGED).write.parquet(f"{tmp_path}/log")
+    snap, log = spark.read.parquet(f"{tmp_path}/snap"), spark.read.parquet(f"{tmp_path}/log")
+
+    def shuffled(df, rows):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return len(re.findall(rf"- Exchange hashpartitioning\([^)]*\).*\n.*{rows}", plan))
+
+    assert shuffled(docs.request_outcomes(snap, log), r"FLOOR\(") == 1
+    assert shuffled(docs.apply_requests(snap, log).store, "_stored#") == 1
