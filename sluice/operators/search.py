@@ -32,8 +32,6 @@ from sluice.operators.documents import json_object
 from sluice.session import materialize
 
 CORPUS_KEY = ["doc_index", "doc_type"]
-# Parts that the postings of every term are dealt into.
-TERM_PARTS = 32
 
 
 def request_terms(requests: DataFrame) -> DataFrame:
@@ -76,30 +74,26 @@ def search_match(store: DataFrame, requests: DataFrame) -> DataFrame:
     weighted = materialize(terms.join(stats, [*CORPUS_KEY, "field", "term"]))
     weight = (F.sqrt("tf") * F.pow(F.lit(1.0) + F.log(F.col("n_docs") / (F.col("df") + F.lit(1))), 2)
               / F.sqrt("len"))
-    request = ["request_id", "doc_id", "q", "size", *CORPUS_KEY]
-    # A document holds a term once in the postings, so the only term of a request needs no grouping.
-    single = _hits(weighted.filter("q = 1"), postings).select(*request, F.lit(1).cast("long").alias("m"), weight.alias("_s"))
-    several = (_hits(weighted.filter("q > 1"), postings).groupBy("request_id", "doc_id")
-               .agg(F.count(F.lit(1)).alias("m"), F.sum(weight).alias("_s"),
-                    *[F.first(c).alias(c) for c in request[2:]]))
-    return single.unionByName(several).select(
+    # A part has whole documents, so what a request finds in one is summed where it was joined.
+    found = _hits(weighted, postings).groupBy("request_id", "doc_id", "_part").agg(
+        F.count(F.lit(1)).alias("m"), F.sum(weight).alias("_s"), *[F.first(c).alias(c) for c in ["q", "size", *CORPUS_KEY]])
+    return found.select(
         "request_id", "doc_id", F.round(F.col("m") / F.col("q") * F.col("_s"), 6).alias("score"), "size", *CORPUS_KEY)
 
 
 def _hits(weighted: DataFrame, postings: DataFrame) -> DataFrame:
-    """Request terms with their postings.
+    """Request terms with their postings, dealt out by document into ``_part``.
 
-    The postings of a term are dealt out by document, each part with its own copy of the
-    request terms, so that a frequent term is not matched by one task.  They grow with the
-    corpus and are merged, never broadcast, whatever size the planner expects.
+    Every task takes one part of the documents and its own copy of the request terms, so that
+    neither a frequent term nor a large corpus is matched by one task.  The postings grow with
+    the corpus and are merged, never broadcast, whatever size the planner expects.
     """
-    keys = [*CORPUS_KEY, "field", "term", "_part"]
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(TERM_PARTS)).cast("int")
-    copies = weighted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
-    # A fixed number of tasks: the rows made, not the rows read, are the work here.
-    tasks = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (copies.repartition(tasks, *keys).hint("merge")
-            .join(postings.withColumn("_part", part).repartition(tasks, *keys), keys))
+    # More tasks than other shuffles have: each makes many more rows than it reads, and sorts them for their sums.
+    tasks = 2 * int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int")
+    copies = weighted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return (copies.repartitionById(tasks, F.col("_part")).hint("merge")
+            .join(postings.withColumn("_part", part).repartitionById(tasks, F.col("_part")), [*CORPUS_KEY, "field", "term", "_part"]))
 
 
 def total_hits(matches: DataFrame, requests: DataFrame) -> DataFrame:

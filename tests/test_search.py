@@ -136,3 +136,21 @@ def test_sources_are_merged_and_not_broadcast(spark, tmp_path):
     found = search.with_sources(page, spark.read.parquet(f"{tmp_path}/store"))
     assert "BroadcastHashJoin" not in _plan(found)
     assert sorted((r.rank, r.source) for r in found.collect()) == [(1, '{"n": 7}'), (2, '{"n": 9}')]
+
+
+def test_terms_of_a_request_are_summed_without_a_shuffle(spark):
+    from sluice.operators import search
+    # Made-up rows: a document that is stored twice, one without an id, one without text, and a repeated request.
+    docs = [("i", "t", "a", '{"note": "red blue"}')] * 2 + [("i", "t", None, '{"note": "Blue"}'), ("i", "t", "b", None),
+                                                            ("i", "t", "c", '{"note": "green red red"}')]
+    store = spark.createDataFrame(docs, "doc_index string, doc_type string, doc_id string, source string")
+    requests = spark.createDataFrame([(1, "i", "t", "note", "red, BLUE", 5)] * 2 + [(2, "i", "t", "note", "blue", 5), (3, "i", "t", "note", None, 5)],
+                                     "request_id long, doc_index string, doc_type string, field string, query_text string, size int")
+    matches = search.search_match(store, requests)
+    assert "hashpartitioning(request_id" not in _plan(matches)
+    weight = (1 + math.log(5 / 3)) ** 2  # five stored rows, two documents with either word
+    want = {(1, "a"): 2 * weight, (1, None): weight / 2, (1, "c"): math.sqrt(2) * weight / math.sqrt(3) / 2,
+            (2, "a"): weight, (2, None): weight}
+    rows = matches.collect()
+    assert len(rows) == len(want)
+    assert {(r.request_id, r.doc_id): r.score for r in rows} == pytest.approx(want, abs=1e-6)
