doc_request_stream: look up only replayed requests in the stored state

Symptom: every micro-batch shuffled its requests and the whole touched state twice more than applying the requests needs.
Evidence: the plan joined each batch with the last applied seq per document before applying it, and joined the new state with the same column afterwards.
Fix: the last applied seq stays with its document while requests are applied, and a batch is joined with the state only if it has a seq that the state has reached, which only a replay has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 800 s, shuffle 1.96 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.32 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 357 -> 145 MB; at 6 GB of input CPU 3042 -> 1831 s, shuffle 11.32 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.77 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 705 -> 319 MB; with hot keys, at 1 GB of input CPU 1104 -> 783 s, shuffle 1.84 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.30 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 357 -> 145 MB.

@@ -70,15 +70,17 @@ def stored_rows(snapshot: DataFrame) -> DataFrame:
     """The rows of a snapshot or of a stored state, copies included.
 
     A stored state may hold tombstones - deleted documents kept with their
-    version (``deleted`` true) so versions keep rising after a delete.
+    version (``deleted`` true) so versions keep rising after a delete - and
+    the last applied ``seq`` of each document.
     """
     deleted = F.col("deleted") if "deleted" in snapshot.columns else F.lit(False)
-    return snapshot.select(*KEY, "version", "source", deleted.alias("deleted"))
+    last_seq = F.col("last_seq") if "last_seq" in snapshot.columns else F.lit(None).cast("long")
+    return snapshot.select(*KEY, "version", "source", deleted.alias("deleted"), last_seq.alias("last_seq"))
 
 
 def prepare_snapshot(snapshot: DataFrame) -> DataFrame:
     """One row per document (copies of a document are identical)."""
-    return stored_rows(snapshot).dropDuplicates(KEY)
+    return stored_rows(snapshot).drop("last_seq").dropDuplicates(KEY)
 
 
 @dataclass
@@ -232,7 +234,7 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
                           (~F.col("failed")).cast("long").alias("_ok"),
                           F.when(final_reset, F.struct("op", "source")).alias("_reset"))
     # One grouping brings a document's stored copies and its requests together.
-    stored = stored_rows(snapshot).select(*KEY, F.struct("version", "source", "deleted").alias("_stored"))
+    stored = stored_rows(snapshot).select(*KEY, F.struct("version", "source", "deleted", "last_seq").alias("_stored"))
     per_doc = applied.unionByName(stored, allowMissingColumns=True).groupBy(*KEY).agg(
         F.first("_stored", ignorenulls=True).alias("_stored"),
         F.first("_reset", ignorenulls=True).alias("_reset"),
@@ -248,7 +250,7 @@ def apply_requests(snapshot: DataFrame, requests: DataFrame,
         F.when(untouched, F.col("_stored.version"))
         .otherwise(F.coalesce(F.col("_stored.version"), F.lit(0)) + F.col("_n_ok")).alias("version"),
         F.when(F.col("_reset").isNull(), F.col("_stored.source")).otherwise(F.col("_reset.source")).alias("_whole"),
-        "last_seq",
+        F.coalesce("last_seq", "_stored.last_seq").alias("last_seq"),
         F.when(untouched, F.col("_stored.deleted")).otherwise(~present).alias("deleted"))
     # Only patched documents are taken apart; the others keep their last whole object.
     whole = documents.filter(~F.col("_patched")).select(
@@ -359,10 +361,11 @@ def apply_to_state(previous: DataFrame, batch: DataFrame) -> tuple[DataFrame, Da
     replayed micro-batch changes nothing.  Returns the new state and the
     per-action outcomes.
     """
-    applied_before = previous.select(*KEY, F.col("last_seq").alias("_applied"))
-    fresh = (batch.join(applied_before, KEY, "left")
-             .filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).drop("_applied"))
-    result = apply_requests(previous, fresh)
-    state = (result.state.join(applied_before, KEY, "left")
-             .select(*STORE_COLUMNS, "deleted", F.coalesce("last_seq", "_applied").alias("last_seq")))
-    return state, result.actions
+    latest = previous.agg(F.max("last_seq")).first()[0]
+    # Requests arrive in order, so that only a replay has some that must be looked up in the state.
+    if latest is not None and not batch.filter(F.col("seq").isNull() | (F.col("seq") <= latest)).isEmpty():
+        applied_before = previous.select(*KEY, F.col("last_seq").alias("_applied"))
+        batch = (batch.join(applied_before, KEY, "left")
+                 .filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).drop("_applied"))
+    result = apply_requests(previous, batch)
+    return result.state.select(*STORE_COLUMNS, "deleted", "last_seq"), result.actions

@@ -245,3 +245,17 @@ def test_log_and_stored_documents_are_shuffled_once(spark, tmp_path):
 
     assert shuffled(docs.request_outcomes(snap, log), r"FLOOR\(") == 1
     assert shuffled(docs.apply_requests(snap, log).store, "_stored#") == 1
+
+
+def test_only_a_replay_is_looked_up_in_the_state(spark):
+    # Made-up requests in two batches; the second one comes again with a request that is new.
+    first = [(1, "index", "i", "t", "a", '{"n": 1}'), (2, "index", "i", "t", "b", '{"n": 1}')]
+    second = [(3, "update", "i", "t", "a", '{"n": 2}'), (4, "delete", "i", "t", "b", None)]
+    state = docs.initial_state(spark.createDataFrame([("i", "t", "c", 7, "{}"), ("i", "t", None, 1, "{}")], STORED))
+    for batch, applied in [(first, [1, 2]), (second, [3, 4]), ([*second, (5, "index", "i", "t", "b", "{}")], [5]), (first, [])]:
+        state, actions = docs.apply_to_state(state, spark.createDataFrame(batch, LOGGED))
+        assert "LeftOuter" not in state._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.seq for r in actions.collect()) == applied
+        state = state.checkpoint()
+    assert {r.doc_id: (r.version, r.source, r.deleted, r.last_seq) for r in state.collect()} == {
+        "a": (2, '{"n":2}', False, 3), "b": (3, "{}", False, 5), "c": (7, "{}", False, None), None: (1, "{}", False, None)}
